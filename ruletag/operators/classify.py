@@ -1,16 +1,21 @@
 """Rule classification as native Spark expressions.
 
 Every rule becomes ``rlike`` tests on the message column, so classification
-runs inside whole-stage code generation with no Python worker.  Patterns are
-literals, compiled once per task.  The plan is:
-
-1. one boolean column per level-1 rule (forward patterns, then the veto);
-2. one boolean column per level-2 rule, in id order: gate first (an OR of the
-   columns of earlier rules carrying the parent's label cell), then patterns,
-   so a closed gate skips the regex work;
-3. the label array: for each label, in code point order, the label if any rule
+runs in the JVM with no Python worker; literal patterns compile once per
+task.  The plan has three projections, each adding one array column:
+
+1. ``_l1``: one boolean per level-1 rule (forward patterns, then the veto);
+2. ``_fires``: ``_l1`` extended, rule by rule in id order, with the level-2
+   rules.  A fold over the level-2 rules checks the gate first (any earlier
+   rule carrying the parent's label cell fired) and only then runs that
+   rule's patterns, so a closed gate costs no regex work;
+3. ``labels``: for each label, in code point order, the label if any rule
    whose cell holds it fired.  The array is sorted and distinct by
-   construction, so no sort runs per row.
+   construction, and ``rule_hit`` joins it with commas.
+
+Keeping one alias per projection matters: a column per rule lets the
+optimizer's constraint inference grow exponentially once a filter or join
+sits on top.
 
 A message can only hit when some level-1 rule fires (every gate chain starts
 at level 1), which gives a cheap filter for hits-only outputs.
@@ -25,6 +30,9 @@ from ruletag.functions.regex import engine_pattern
 from ruletag.functions.slots import date_slot, time_slot
 from ruletag.operators.rules import Rule, RuleSet
 
+L1 = "_l1"
+FIRES = "_fires"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -52,37 +60,57 @@ def rule_passes(rule: Rule, msg="msg") -> Column:
     return rule_matches(rule, msg) & ~rule_vetoed(rule, msg)
 
 
-def fire_column_names(ruleset: RuleSet) -> dict[str, str]:
-    return {r.rule_id: f"_fire_{i}" for i, r in enumerate(ruleset.rules)}
+def _bool_array(cols: list[Column]) -> Column:
+    if not cols:
+        return F.array().cast("array<boolean>")
+    return F.array(*cols)
+
+
+def _int_array(values: list[int]) -> Column:
+    if not values:
+        return F.array().cast("array<int>")
+    return F.array(*[F.lit(v) for v in values]).cast("array<int>")
+
+
+def gate_indexes(ruleset: RuleSet) -> list[list[int]]:
+    """For each level-2 rule, positions (in evaluation order) of its gate rules."""
+    pos = {r.rule_id: i for i, r in enumerate(ruleset.rules)}
+    return [[pos[g.rule_id] for g in ruleset.gate_rules(r)] for r in ruleset.level2]
+
+
+def fires_column(ruleset: RuleSet, level1_fires: Column, msg="msg", passes=rule_passes) -> Column:
+    """All fires in evaluation order, folding the level-2 rules over ``level1_fires``."""
+    level2 = ruleset.level2
+    if not level2:
+        return level1_fires
+    gates = F.array(*[_int_array(g) for g in gate_indexes(ruleset)])
 
+    def step(acc: Column, j: Column) -> Column:
+        is_open = F.exists(F.element_at(gates, j + 1), lambda g: F.element_at(acc, g + 1))
+        chosen = None
+        for i, r in enumerate(level2):
+            test = passes(r, msg)
+            chosen = F.when(j == i, test) if chosen is None else chosen.when(j == i, test)
+        return F.concat(acc, F.array(is_open & chosen))
 
-def with_rule_fires(df: DataFrame, ruleset: RuleSet, msg="msg") -> DataFrame:
-    """Add one boolean column per rule: does it add its label to this row."""
-    names = fire_column_names(ruleset)
-    df = df.select("*", *[rule_passes(r, msg).alias(names[r.rule_id]) for r in ruleset.level1])
-    for r in ruleset.level2:
-        gates = ruleset.gate_rules(r)
-        if not gates:
-            fired = F.lit(False)
-        else:
-            gate = F.lit(False)
-            for g in gates:
-                gate = gate | F.col(names[g.rule_id])
-            fired = F.when(gate, rule_passes(r, msg)).otherwise(F.lit(False))
-        df = df.withColumn(names[r.rule_id], fired)
-    return df
+    return F.aggregate(F.sequence(F.lit(0), F.lit(len(level2) - 1)), level1_fires, step)
 
 
-def label_array_from_fires(ruleset: RuleSet) -> Column:
-    """Sorted distinct labels of the fired rules, from the fire columns."""
-    names = fire_column_names(ruleset)
+def with_fires(df: DataFrame, ruleset: RuleSet, msg="msg") -> DataFrame:
+    """Add ``_fires``: per rule, in evaluation order, whether it adds its label."""
+    out = df.select("*", _bool_array([rule_passes(r, msg) for r in ruleset.level1]).alias(L1))
+    return out.select(*[c for c in df.columns], fires_column(ruleset, F.col(L1), msg).alias(FIRES))
+
+
+def labels_from_fires(ruleset: RuleSet, fires: Column) -> Column:
+    """Sorted distinct labels of the fired rules."""
     parts = []
     for label in ruleset.labels():
+        idx = [i for i, r in enumerate(ruleset.rules) if label in r.label_parts]
         cond = None
-        for r in ruleset.rules:
-            if label in r.label_parts:
-                c = F.col(names[r.rule_id])
-                cond = c if cond is None else (cond | c)
+        for i in idx:
+            c = F.element_at(fires, i + 1)
+            cond = c if cond is None else (cond | c)
         parts.append(F.when(cond, F.lit(label)))
     if not parts:
         return F.array().cast("array<string>")
@@ -97,30 +125,29 @@ def any_level1_passes(ruleset: RuleSet, msg="msg") -> Column:
     return cond
 
 
+def _labels_can_be_blank(ruleset: RuleSet) -> bool:
+    # A label cell made only of commas adds no visible label.
+    return any(all(p == "" for p in r.label_parts) for r in ruleset.rules)
+
+
 def with_labels(df: DataFrame, ruleset: RuleSet, msg="msg", keep_fires: bool = False) -> DataFrame:
     """Add ``labels`` (array) and ``rule_hit`` (comma-joined, '' when none)."""
-    fired = with_rule_fires(df, ruleset, msg)
-    out = fired.withColumn("labels", label_array_from_fires(ruleset)).withColumn(
-        "rule_hit", F.array_join("labels", ",")
-    )
-    if not keep_fires:
-        out = out.drop(*fire_column_names(ruleset).values())
-    return out
+    fired = with_fires(df, ruleset, msg)
+    labels = labels_from_fires(ruleset, F.col(FIRES))
+    keep = [c for c in fired.columns if keep_fires or c != FIRES]
+    out = fired.select(*keep, labels.alias("labels"))
+    return out.withColumn("rule_hit", F.array_join("labels", ","))
 
 
-def classify(df: DataFrame, ruleset: RuleSet, hits_only: bool = False) -> DataFrame:
+def classify(df: DataFrame, ruleset: RuleSet, hits_only: bool = False, msg="msg") -> DataFrame:
     """Tag messages with ``time_slot``, ``date_slot``, ``labels`` and ``rule_hit``.
 
     Keeps every input column.  With ``hits_only`` the rows no rule labels are
     dropped first, on the cheap level-1 test, before labels are built.
     """
     if hits_only:
-        df = df.where(any_level1_passes(ruleset))
-    out = with_labels(df, ruleset)
-    if hits_only:
-        out = out.where(F.size("labels") > 0)
+        df = df.where(any_level1_passes(ruleset, msg))
+    out = with_labels(df, ruleset, msg)
+    if hits_only and _labels_can_be_blank(ruleset):
+        out = out.where(F.col("rule_hit") != "")
     return out.withColumn("time_slot", time_slot("event_time")).withColumn("date_slot", date_slot("the_date"))
-
-
-def classified_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*columns)

@@ -2,16 +2,18 @@
 
 Every rule becomes ``rlike`` tests on the message column, so classification
 runs in the JVM with no Python worker; literal patterns compile once per
-task.  The plan has three projections, each adding one array column:
-
-1. ``_l1``: one boolean per level-1 rule (forward patterns, then the veto);
-2. ``_fires``: ``_l1`` extended, rule by rule in id order, with the level-2
-   rules.  A fold over the level-2 rules checks the gate first (any earlier
-   rule carrying the parent's label cell fired) and only then runs that
-   rule's patterns, so a closed gate costs no regex work;
-3. ``labels``: for each label, in code point order, the label if any rule
-   whose cell holds it fired.  The array is sorted and distinct by
-   construction, and ``rule_hit`` joins it with commas.
+task.  The plan is a short chain of projections, each carrying one array column:
+
+1. ``_fires``: one boolean per level-1 rule (forward patterns, then veto);
+2. ``_fires`` extended with the level-2 rules by one fold in id order: each
+   step checks the gate first (an earlier rule carrying the parent's label
+   cell fired) and only then runs the rule's patterns, so a closed gate
+   costs no regex work.  A projection per rule would let the optimizer
+   inline the chain into an exponentially large expression;
+3. ``rule_hit``: for each label, in code point order, the label if any rule
+   whose cell holds it fired, joined with commas; sorted and distinct by
+   construction.  ``labels`` is its split.  Both stay code-generated: a
+   higher-order function here would be re-run for every exploded label.
 
 Keeping one alias per projection matters: a column per rule lets the
 optimizer's constraint inference grow exponentially once a filter or join
@@ -28,9 +30,9 @@ from pyspark.sql import functions as F
 
 from ruletag.functions.regex import engine_pattern
 from ruletag.functions.slots import date_slot, time_slot
+from ruletag.operators.labels import labels_of
 from ruletag.operators.rules import Rule, RuleSet
 
-L1 = "_l1"
 FIRES = "_fires"
 
 
@@ -79,7 +81,11 @@ def gate_indexes(ruleset: RuleSet) -> list[list[int]]:
 
 
 def fires_column(ruleset: RuleSet, level1_fires: Column, msg="msg", passes=rule_passes) -> Column:
-    """All fires in evaluation order, folding the level-2 rules over ``level1_fires``."""
+    """All fires in evaluation order: a fold of the level-2 rules over ``level1_fires``.
+
+    Each fold step checks the rule's gate against the verdicts so far and
+    only then runs that rule's patterns.
+    """
     level2 = ruleset.level2
     if not level2:
         return level1_fires
@@ -98,23 +104,25 @@ def fires_column(ruleset: RuleSet, level1_fires: Column, msg="msg", passes=rule_
 
 def with_fires(df: DataFrame, ruleset: RuleSet, msg="msg") -> DataFrame:
     """Add ``_fires``: per rule, in evaluation order, whether it adds its label."""
-    out = df.select("*", _bool_array([rule_passes(r, msg) for r in ruleset.level1]).alias(L1))
-    return out.select(*[c for c in df.columns], fires_column(ruleset, F.col(L1), msg).alias(FIRES))
+    cols = list(df.columns)
+    out = df.select(*cols, _bool_array([rule_passes(r, msg) for r in ruleset.level1]).alias(FIRES))
+    return out.select(*cols, fires_column(ruleset, F.col(FIRES), msg).alias(FIRES))
 
 
-def labels_from_fires(ruleset: RuleSet, fires: Column) -> Column:
-    """Sorted distinct labels of the fired rules."""
+def rule_hit_from_fires(ruleset: RuleSet, fires: Column) -> Column:
+    """Comma-joined sorted distinct labels of the fired rules ('' when none)."""
     parts = []
     for label in ruleset.labels():
-        idx = [i for i, r in enumerate(ruleset.rules) if label in r.label_parts]
         cond = None
-        for i in idx:
-            c = F.element_at(fires, i + 1)
-            cond = c if cond is None else (cond | c)
+        for i, r in enumerate(ruleset.rules):
+            if label in r.label_parts:
+                c = F.element_at(fires, i + 1)
+                cond = c if cond is None else (cond | c)
         parts.append(F.when(cond, F.lit(label)))
     if not parts:
-        return F.array().cast("array<string>")
-    return F.array_compact(F.array(*parts))
+        return F.lit("")
+    # concat_ws skips the NULLs of labels that did not fire.
+    return F.concat_ws(",", *parts)
 
 
 def any_level1_passes(ruleset: RuleSet, msg="msg") -> Column:
@@ -133,10 +141,9 @@ def _labels_can_be_blank(ruleset: RuleSet) -> bool:
 def with_labels(df: DataFrame, ruleset: RuleSet, msg="msg", keep_fires: bool = False) -> DataFrame:
     """Add ``labels`` (array) and ``rule_hit`` (comma-joined, '' when none)."""
     fired = with_fires(df, ruleset, msg)
-    labels = labels_from_fires(ruleset, F.col(FIRES))
     keep = [c for c in fired.columns if keep_fires or c != FIRES]
-    out = fired.select(*keep, labels.alias("labels"))
-    return out.withColumn("rule_hit", F.array_join("labels", ","))
+    out = fired.select(*keep, rule_hit_from_fires(ruleset, F.col(FIRES)).alias("rule_hit"))
+    return out.withColumn("labels", labels_of("rule_hit"))
 
 
 def classify(df: DataFrame, ruleset: RuleSet, hits_only: bool = False, msg="msg") -> DataFrame:

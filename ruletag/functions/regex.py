@@ -16,6 +16,7 @@ involved.
 from __future__ import annotations
 
 import re
+import warnings
 
 # Inline flags prepended to every rule pattern before it reaches rlike.
 ENGINE_FLAGS = "(?dU)"
@@ -39,7 +40,9 @@ def engine_pattern(pattern: str) -> str:
 def python_compile_error(pattern: str) -> str | None:
     """The error message if ``pattern`` does not compile as a Python 3 regex."""
     try:
-        re.compile(pattern)
+        with warnings.catch_warnings():
+            warnings.simplefilter("ignore")
+            re.compile(pattern)
     except (re.error, TypeError, ValueError, OverflowError, RecursionError) as exc:
         return str(exc)
     return None

@@ -182,15 +182,19 @@ def _row_to_rule(row) -> Rule:
     )
 
 
-def _engine_rejects(spark: SparkSession, patterns: list[str]) -> list[str]:
-    """Patterns that Spark's regex engine refuses to compile (empty if none)."""
+def engine_rejects(spark: SparkSession, patterns: list[str], as_run=engine_pattern) -> list[str]:
+    """Patterns that Spark's regex engine refuses to compile (empty if none).
+
+    All patterns are tried in one tiny query; only on failure is the list
+    split to find the culprits.
+    """
     if not patterns:
         return []
 
     def probe(pats: list[str]) -> bool:
         try:
             spark.range(1).select(
-                [F.lit("").rlike(engine_pattern(p)).alias(f"p{i}") for i, p in enumerate(pats)]
+                [F.lit("").rlike(as_run(p)).alias(f"p{i}") for i, p in enumerate(pats)]
             ).collect()
             return True
         except Exception:
@@ -201,7 +205,7 @@ def _engine_rejects(spark: SparkSession, patterns: list[str]) -> list[str]:
     if len(patterns) == 1:
         return patterns
     mid = len(patterns) // 2
-    return _engine_rejects(spark, patterns[:mid]) + _engine_rejects(spark, patterns[mid:])
+    return engine_rejects(spark, patterns[:mid], as_run) + engine_rejects(spark, patterns[mid:], as_run)
 
 
 def compile_rules(spark: SparkSession, rules: DataFrame) -> RuleSet:
@@ -218,7 +222,7 @@ def compile_rules(spark: SparkSession, rules: DataFrame) -> RuleSet:
     if len(rows) > MAX_RULES:
         raise RuleError(f"more than {MAX_RULES} rules in use")
     ruleset = RuleSet([_row_to_rule(r) for r in rows])
-    rejected = set(_engine_rejects(spark, ruleset.patterns()))
+    rejected = set(engine_rejects(spark, ruleset.patterns()))
     if rejected:
         bad = [
             r.rule_id

@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ruletag.functions.regex import engine_pattern, pattern_problem
 from ruletag.schemas import FORWARD_COLUMNS, VETO_COLUMN
@@ -45,7 +46,7 @@ def rules_in_use(rules: DataFrame) -> DataFrame:
     return rules.where(in_use_condition())
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(T.BooleanType())
 def _bad_regex(p1: pd.Series, p2: pd.Series, p3: pd.Series, veto: pd.Series) -> pd.Series:
     out = []
     for cells in zip(p1, p2, p3, veto):

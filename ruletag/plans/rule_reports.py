@@ -12,6 +12,7 @@ import re
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ruletag.operators import rules as R
 from ruletag.operators.classify import FIRES, any_level1_passes, rule_matches, rule_vetoed, with_fires
@@ -214,7 +215,7 @@ def _python_verdicts(rules: list[tuple]):
             out.append(row)
         return pd.Series(out)
 
-    return F.pandas_udf(verdicts, "array<boolean>")
+    return F.pandas_udf(verdicts, T.ArrayType(T.BooleanType()))
 
 
 def rule_dialect_check(spark: SparkSession, data_dir: str) -> DataFrame:

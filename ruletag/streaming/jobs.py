@@ -245,4 +245,4 @@ def stream_cohort_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         out,
         ckpt,
     )
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).select("row_key", "mobile_id", "pt", "back_date", "rule_hit", "the_date")

@@ -30,6 +30,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def data_root():
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
 def sf001():
     return data_dir("sf0.01")

@@ -156,9 +156,16 @@ def overwrite_partitions(
         _prepared(observed, columns).write.option("maxRecordsPerFile", rows_per_file).insertInto(
             table, overwrite=True
         )
-    metrics = obs.get
-    parts = {(_partition_value(p["the_date"]), _partition_value(p["file_no"])) for p in metrics.get("parts", [])}
-    return int(metrics.get("rows", 0)), parts
+    try:
+        metrics = obs.get
+        found = metrics.get("parts", [])
+        rows = int(metrics.get("rows", 0))
+    except Exception:
+        # No metrics arrive when the write ran no task; count directly.
+        found = [r.asDict() for r in df.select(*PARTITION_COLUMNS).distinct().collect()]
+        rows = df.count() if found else 0
+    parts = {(_partition_value(p["the_date"]), _partition_value(p["file_no"])) for p in found}
+    return rows, parts
 
 
 def replace_scope(

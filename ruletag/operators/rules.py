@@ -209,12 +209,29 @@ def engine_rejects(spark: SparkSession, patterns: list[str], as_run=engine_patte
     return engine_rejects(spark, patterns[:mid], as_run) + engine_rejects(spark, patterns[mid:], as_run)
 
 
+# Validated rule sets by the content of their rule table, per process.
+_VALIDATED: dict[tuple, RuleSet] = {}
+
+
 def compile_rules(spark: SparkSession, rules: DataFrame) -> RuleSet:
     """Validate the rule table and return the rules in use.
 
     Raises :class:`RuleError` naming each defective rule before any message is
-    read.
+    read.  The table is read once per call; validation runs again only when
+    its content differs from a table validated before.
     """
+    content = tuple(sorted(tuple(r) for r in rules.limit(MAX_RULES * 4 + 1).collect()))
+    if len(content) > MAX_RULES * 4:
+        raise RuleError(f"rule table holds more than {MAX_RULES * 4} rows")
+    cached = _VALIDATED.get(content)
+    if cached is not None:
+        return cached
+    ruleset = _validate(spark, rules)
+    _VALIDATED[content] = ruleset
+    return ruleset
+
+
+def _validate(spark: SparkSession, rules: DataFrame) -> RuleSet:
     defects = rule_defects(rules).orderBy("id", "defect").collect()
     if defects:
         detail = "; ".join(f"rule {d['rule_id']!r} (id {d['id']}): {d['defect']}" for d in defects)

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ruletag.operators import rules as R
-from ruletag.operators.classify import FIRES, any_level1_passes, rule_matches, rule_vetoed, with_fires
+from ruletag.operators.classify import (
+    FIRES,
+    any_level1_passes,
+    rule_matches,
+    rule_vetoed,
+    spread_for_cpu,
+    with_fires,
+)
 from ruletag.plans import inputs
 
 # Upper bound on a label code map collected into a literal map.
@@ -154,7 +161,7 @@ def _per_rule_rows(one_row: DataFrame, ruleset: R.RuleSet, fields: dict[str, lis
 def rule_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule in use: rows matched, vetoed, blocked by the gate, and fired."""
     ruleset = inputs.rules(spark, data_dir)
-    msgs = inputs.messages(spark, data_dir).select("msg")
+    msgs = spread_for_cpu(inputs.messages(spark, data_dir).select("msg"))
     n = len(ruleset.rules)
     tested = with_fires(msgs, ruleset).select(
         F.array(*[rule_matches(r) for r in ruleset.rules]).alias("_m"),
@@ -277,7 +284,7 @@ def label_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     msgs = inputs.messages(spark, data_dir).select("row_key", "the_date", "file_no", "msg")
-    fired = with_fires(msgs.where(any_level1_passes(ruleset)), ruleset)
+    fired = with_fires(spread_for_cpu(msgs).where(any_level1_passes(ruleset)), ruleset)
     return (
         fired.select("row_key", "the_date", "file_no", F.posexplode(FIRES).alias("_i", "_f"))
         .where("_f")

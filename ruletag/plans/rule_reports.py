@@ -192,6 +192,33 @@ def rule_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("rule_id", "rule_level", "matched", "vetoed", "gate_closed", "fired")
 
 
+def rule_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule in use: rows it labels, and how many of them another rule labels the same way.
+
+    ``covered`` counts rows where some other rule carrying the same label cell
+    also fires; ``unique`` the rest.  A rule with ``unique == 0`` adds no
+    label of its own on this data and is a candidate for removal.
+    """
+    ruleset = inputs.rules(spark, data_dir)
+    msgs = spread_for_cpu(inputs.messages(spark, data_dir).select("msg"))
+    fired = with_fires(msgs.where(any_level1_passes(ruleset)), ruleset)
+    f = [F.element_at(FIRES, i + 1) for i in range(len(ruleset.rules))]
+    aggs = []
+    for i, r in enumerate(ruleset.rules):
+        cover = F.lit(False)
+        for j, other in enumerate(ruleset.rules):
+            if j != i and other.label == r.label:
+                cover = cover | f[j]
+        aggs += [F.count_if(f[i]).alias(f"f{i}"), F.count_if(f[i] & cover).alias(f"c{i}")]
+    n = len(ruleset.rules)
+    out = _per_rule_rows(
+        fired.agg(*aggs),
+        ruleset,
+        {"fired": [F.col(f"f{i}") for i in range(n)], "covered": [F.col(f"c{i}") for i in range(n)]},
+    )
+    return out.select("rule_id", "rule_level", "fired", "covered", (F.col("fired") - F.col("covered")).alias("unique"))
+
+
 def _python_verdicts(rules: list[tuple]):
     """A pandas UDF: per text, each rule's verdict under Python's ``re``.
 

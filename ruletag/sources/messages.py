@@ -79,13 +79,3 @@ def scan_customer_batch(messages: DataFrame, file_no: str) -> DataFrame:
 
 def scan_file_no(messages: DataFrame, file_no: str) -> DataFrame:
     return messages.where(file_no_condition(file_no))
-
-
-def scan_days(messages: DataFrame, days: DataFrame) -> DataFrame:
-    """Rows whose ``the_date`` is one of ``days.day`` (a date column).
-
-    The day list is a calendar range or a sample of draws: it is bounded by
-    the number of days requested, so it is broadcast for a map-side semi join.
-    """
-    keys = days.select(F.date_format("day", "yyyy-MM-dd").alias("the_date")).distinct()
-    return messages.join(F.broadcast(keys), "the_date", "left_semi").select(*messages.columns)

@@ -18,8 +18,16 @@ def rules_from_rows(rows):
 
 
 def model_labels(msg, rules):
-    if msg is None:
+    added = model_fired(msg, rules)
+    if not added:
         return ""
+    return ",".join(sorted(set(",".join(r["class_label_en"] for r in added).split(","))))
+
+
+def model_fired(msg, rules):
+    """The rules that add their label to ``msg``, in evaluation order."""
+    if msg is None:
+        return []
     by_id = {r["rule_id"]: r for r in rules}
     added = []
 
@@ -32,15 +40,14 @@ def model_labels(msg, rules):
 
     for r in rules:
         if r["rule_level"] == 1 and passes(r):
-            added.append(r["class_label_en"])
+            added.append(r)
     for r in rules:
         if r["rule_level"] == 2:
             parent = by_id.get(r["upper_id"])
-            if parent is not None and parent["class_label_en"] in added and passes(r):
-                added.append(r["class_label_en"])
-    if not added:
-        return ""
-    return ",".join(sorted(set(",".join(added).split(","))))
+            cells = [a["class_label_en"] for a in added]
+            if parent is not None and parent["class_label_en"] in cells and passes(r):
+                added.append(r)
+    return added
 
 
 def model_time_slot(event_time):

@@ -9,7 +9,7 @@ import pytest
 
 from ruletag.plans import classification, cohorts, quality, reports, reviews, rule_reports, texts
 from tests.compare import assert_same_rows
-from tests.model import model_date_slot, model_labels, model_time_slot, rules_from_rows
+from tests.model import model_date_slot, model_fired, model_labels, model_time_slot, rules_from_rows
 
 SCALE = "odd"
 
@@ -158,6 +158,22 @@ def test_rule_hit_report_and_metadata(spark, data_dir, model):
     assert sum(fired.values()) >= sum(len(x) > 0 for x in msgs["labels"])
 
 
+def test_rule_overlap_report(spark, data_dir, model):
+    msgs, rules = model
+    fired, covered = Counter(), Counter()
+    for m in msgs["msg"]:
+        added = model_fired(m, rules)
+        for r in added:
+            fired[r["rule_id"]] += 1
+            if any(o is not r and o["class_label_en"] == r["class_label_en"] for o in added):
+                covered[r["rule_id"]] += 1
+    want = [
+        (r["rule_id"], r["rule_level"], fired[r["rule_id"]], covered[r["rule_id"]], fired[r["rule_id"]] - covered[r["rule_id"]])
+        for r in rules
+    ]
+    assert_same_rows(rows(rule_reports.rule_overlap_report(spark, data_dir)), want)
+
+
 def test_templates(spark, data_dir, model):
     msgs, _ = model
     run = re.compile(r"[A-Za-z0-9０-９]*[0-9０-９][A-Za-z0-9０-９]*")

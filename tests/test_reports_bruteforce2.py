@@ -133,3 +133,46 @@ def test_streaming_stateful_results(spark, data_dir, model):  # noqa: F811
     want = [k + v for k, v in first.items()]
     assert_same_rows(rows(streaming.stream_first_hit(spark, data_dir)), want)
     assert_same_rows(rows(streaming.stream_label_window_counts(spark, data_dir)), [k + (n,) for k, n in counts.items()])
+
+
+def _members(data_dir, pattern=None):
+    cohort = pd.read_parquet(f"{data_dir}/cohort_ids.parquet")
+    out = []
+    for r in cohort.itertuples():
+        if r.mobile_id is None or r.mobile_id == "" or r.back_date is None:
+            continue
+        if pattern is not None and pattern not in r.pt:
+            continue
+        try:
+            b = dt.date.fromisoformat(r.back_date)
+        except ValueError:
+            continue
+        out.append((r.mobile_id, r.pt, r.back_date, b))
+    return out
+
+
+def test_fresh_extract_and_stream_alerts(spark, data_dir, model):  # noqa: F811
+    from ruletag.plans import cohorts
+
+    msgs, _ = model
+    hits = msgs[msgs.rule_hit != ""]
+    mem = _members(data_dir, "c1")
+    windows = defaultdict(list)
+    for m, _, _, b in mem:
+        windows[m].append(((b - dt.timedelta(days=220)).strftime("%Y-%m"), b.strftime("%Y-%m")))
+    want = [
+        (r.mobile_id, r.time_slot, r.date_slot, r.rule_hit, r.the_date, "c1")
+        for r in hits.itertuples()
+        if r.the_date is not None and any(lo < r.the_date[:7] <= hi for lo, hi in windows.get(r.mobile_id, []))
+    ]
+    assert_same_rows(rows(cohorts.cohort_extract_fresh(spark, data_dir)), want)
+    members = set((m, pt, bd, b) for m, pt, bd, b in _members(data_dir))
+    alerts = []
+    for r in hits.itertuples():
+        t = iso_day(r.the_date)
+        if t is None:
+            continue
+        for m, pt, bd, b in members:
+            if m == r.mobile_id and b - dt.timedelta(days=220) <= t <= b:
+                alerts.append((r.row_key, m, pt, bd, r.rule_hit, r.the_date))
+    assert_same_rows(rows(streaming.stream_cohort_alerts(spark, data_dir)), alerts)

@@ -160,7 +160,10 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores).checkpoint(eager=True)
+    spread = df.repartition(cores)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return spread
+    return spread.checkpoint(eager=True)
 
 
 def classify(df: DataFrame, ruleset: RuleSet, hits_only: bool = False, msg="msg") -> DataFrame:

@@ -1,8 +1,9 @@
 """Shared scratch space for tables a job writes.
 
 Tables go under the folder the cluster names in ``spark.checkpoint.dir``
-(shared storage on a cluster), in a fresh sub-folder per job run, so reruns
-never collide and nothing machine-local is used.
+(shared storage on a cluster), or the warehouse folder when none is named,
+in a fresh sub-folder per job run, so reruns never collide and nothing
+machine-local is used.
 """
 
 from __future__ import annotations
@@ -13,10 +14,18 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; an error if the cluster names none."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder, else its warehouse folder.
+
+    Both are shared storage on a cluster; the warehouse is where tables live
+    by default, so it is the natural home when no checkpoint folder is named.
+    """
+    root = (
+        spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.sql.warehouse.dir", None)
+    )
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their tables")
+        raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
     return root.rstrip("/")
 
 

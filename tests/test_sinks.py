@@ -105,3 +105,18 @@ def test_empty_cohort_never_clears_a_delivery(spark, table):
     report = cohorts.deliver(spark, history, cohort, table, "c1")
     assert report["rows"] == 1
     assert read(spark, table) == [("a", "t1", "0", "x", "2024-01-01", "c1"), ("a", "t1", "0", "x", "2024-01-01", "c9")]
+
+
+def test_audit_table_is_replaced_whole(spark, tmp_path):
+    from ruletag.plans.classification import run_audit
+
+    src_a, rules = _sources(spark, tmp_path, [_msg("1", "top of the", "2024-01-05", "b1"), _msg("2", "the cat and a nation", "2024-01-06", "b2")])
+    second = tmp_path / "second"
+    second.mkdir()
+    src_b, _ = _sources(spark, second, [_msg("3", "this from running quickly.", "2024-01-07", "b3")])
+    name = f"audit_{uuid.uuid4().hex[:8]}"
+    run_audit(spark, src_a, name, rules, str(tmp_path / name))
+    assert spark.table(name).count() == 2
+    run_audit(spark, src_b, name, rules, str(tmp_path / name))
+    got = [tuple(r) for r in spark.table(name).select("msg", "rule_hit", "the_date").collect()]
+    assert got == [("this from running quickly.", "adverb,english,gerund", "2024-01-07")]

@@ -260,6 +260,7 @@ def rules_load_frame(rules: DataFrame) -> DataFrame:
     """
     used = rules_in_use(rules)
     parents = used.select(F.col("rule_id").alias("_pid"), F.col("class_label_en").alias("_plabel"))
+    # The rule table is configuration, so one ordered window over it is cheap.
     return (
         used.join(parents, (F.col("upper_id") == F.col("_pid")) & (F.col("rule_level") == 2), "left")
         .select(

@@ -113,6 +113,6 @@ def remove_repeated_phrases(documents: DataFrame, size: int = 13, gram: int = 6)
     other row; rows that repeat a doc_id come back once each.  Columns beside
     doc_id and text are ignored.
     """
-    repeated = repeated_windows(documents, size, gram, True, lambda placed: locate_phrases(placed, size))
+    repeated = repeated_windows(documents, size, (gram,), True, lambda placed: locate_phrases(placed, size))
     schema = "n_words long, n_removed long, kept_sha256 string, kept string"
     return without_windows(documents, repeated, size, True, kept_words, schema)

@@ -9,8 +9,9 @@ shuffle would move many times the corpus, so windows are compared in groups:
 2. Where a whole segment also stands in an earlier document, all its windows
    are settled.  An anchor that meets only one segment settles them too.
 3. What is left are the edges of repeated passages: segments that share an
-   anchor but not all of their text.  Only there single windows are compared,
-   and only one copy of each such segment takes part.
+   anchor but not all of their text.  One copy of each goes on to the next
+   step, with longer anchors and so shorter segments, and in the end single
+   windows are compared.
 
 No step holds a group of equal rows in memory, and a passage that a third of
 all documents share makes rows in proportion to those documents, never pairs.
@@ -19,11 +20,12 @@ all documents share makes rows in proportion to those documents, never pairs.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -40,20 +42,34 @@ def text_marks(hasher: Hasher, sums: np.ndarray, bounds: np.ndarray) -> np.ndarr
 
 
 def segments(texts: DataFrame, size: int, gram: int, words: bool) -> DataFrame:
-    """One row for each run of windows with one anchor: where it is, and hashes of anchor and text."""
+    """One row for each run of windows with one anchor: where it is, and hashes of anchor and text.
+
+    Texts that come with places have only the windows there.  An anchor as long
+    as a window makes each window a segment.
+    """
+    placed = "places" in texts.columns
+
+    def blocks(batch: pa.RecordBatch, hasher: Hasher) -> Iterator[tuple[int, int, Units, np.ndarray, np.ndarray | bool]]:
+        if placed:
+            for low, high, _, unit, sums, _, fields, start in placed_blocks(batch, hasher, words):
+                inside = np.zeros(max(0, len(unit.values) - size + 1), bool)
+                inside[spread(start, fields.field("run").to_numpy())] = True
+                yield low, high, unit, sums, inside
+        else:
+            for low, high, data, bounds in text_blocks(batch.column("text")):
+                unit = units(hasher, data, bounds, words)
+                yield low, high, unit, hasher.sums(unit.values), True
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            for low, high, data, bounds in text_blocks(batch.column("text")):
-                unit = units(hasher, data, bounds, words)
+            for low, high, unit, sums, inside in blocks(batch, hasher):
                 if len(unit.values) < size:
                     continue
-                sums = hasher.sums(unit.values)
                 anchors = sliding_minimum(hasher.windows(sums, gram), size - gram + 1)
                 owner = np.repeat(np.arange(high - low, dtype=np.int32), np.diff(unit.bounds))
-                whole = np.concatenate(([False], owner[: len(anchors)] == owner[size - 1 :], [False]))
-                turn = np.concatenate(([True], anchors[1:] != anchors[:-1], [True]))
+                whole = np.concatenate(([False], inside & (owner[: len(anchors)] == owner[size - 1 :]), [False]))
+                turn = np.concatenate(([True], (anchors[1:] != anchors[:-1]) | (gram == size), [True]))
                 first = np.flatnonzero(whole[1:-1] & (turn[:-1] | ~whole[:-2]))
                 last = np.flatnonzero(whole[1:-1] & (turn[1:] | ~whole[2:]))
                 text = owner[first]
@@ -77,7 +93,8 @@ def segments(texts: DataFrame, size: int, gram: int, words: bool) -> DataFrame:
             T.StructField("run", T.IntegerType()),
         ]
     )
-    return texts.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInArrow(cut, schema)
+    given = ["doc_id", "text", "places"] if placed else ["doc_id", "text"]
+    return texts.where(F.col("doc_id").isNotNull()).select(*given).mapInArrow(cut, schema)
 
 
 def shared_segments(found: DataFrame) -> DataFrame:
@@ -128,16 +145,22 @@ def spread(starts: np.ndarray, runs: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
 
 
-def repeated_windows(texts: DataFrame, size: int, gram: int, words: bool, settle: Callable) -> DataFrame:
-    """Runs of windows that also start in a document with a smaller doc_id.
+def repeated_windows(
+    texts: DataFrame, size: int, grams: tuple[int, ...], words: bool, settle: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Runs of windows that also start in a document with a smaller doc_id: doc_id, place, run.
 
-    ``settle(texts with places)`` compares the single windows of the segments
-    that are left, and returns doc_id, place and run.
+    ``grams`` are the anchor lengths of the steps.  The last is ``size``, or
+    else ``settle(texts with places)`` compares the windows that are left.
     """
-    found = saved(shared_segments(segments(texts, size, gram, words)))
-    edges = found.where(~F.col("known")).drop("known")
-    rest = settle(with_places(texts, edges, "inner"))
-    return found.where("known").select("doc_id", "place", "run").unionByName(rest)
+    known, left = [], texts.select("doc_id", "text")
+    for gram in grams:
+        found = saved(shared_segments(segments(left, size, gram, words)))
+        known.append(found.where("known").select("doc_id", "place", "run"))
+        left = with_places(texts, found.where("not known").drop("known"), "inner")
+    if settle:
+        known.append(saved(settle(left)))
+    return reduce(DataFrame.unionByName, known)
 
 
 def without_windows(
@@ -161,7 +184,3 @@ def without_windows(
     out = T.StructType([T.StructField("doc_id", kind), *T._parse_datatype_string(schema).fields])
     names = out.names
     return with_places(texts, repeated, "left").mapInArrow(take_out, out)
-
-
-def first_seen(*window: str) -> Column:
-    return F.min("doc_id").over(Window.partitionBy(*window))

@@ -9,47 +9,11 @@ are compared to their full depth (see ``repeats``).
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ruletag.llm.repeats import first_seen, placed_blocks, repeated_windows, spread, without_windows
-from ruletag.llm.tokens import Hasher, Units
-
-
-def compare_suffixes(placed: DataFrame, size: int) -> DataFrame:
-    """The suffixes at the given places whose first ``size`` bytes an earlier document holds."""
-
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher()
-        for batch in batches:
-            for low, _, _, _, sums, text, fields, start in placed_blocks(batch, hasher, words=False):
-                run = fields.field("run").to_numpy()
-                suffix = spread(start, run)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(fields.field("anchor").to_numpy(), run)),
-                        pa.array(hasher.spans(sums, suffix, suffix + size).view(np.int64)),
-                        batch.column("doc_id").take(pa.array(np.repeat(text + low, run))),
-                        pa.array(spread(fields.field("place").to_numpy(), run)),
-                    ],
-                    names=["bucket", "prefix", "doc_id", "place"],
-                )
 
-    schema = T.StructType(
-        [
-            T.StructField("bucket", T.LongType()),
-            T.StructField("prefix", T.LongType()),
-            T.StructField("doc_id", placed.schema["doc_id"].dataType),
-            T.StructField("place", T.LongType()),
-        ]
-    )
-    suffixes = placed.mapInArrow(name, schema).withColumn("first", first_seen("bucket", "prefix"))
-    return suffixes.where(F.col("doc_id") > F.col("first")).select("doc_id", "place", F.lit(1).alias("run"))
+from ruletag.llm.repeats import repeated_windows, without_windows
+from ruletag.llm.tokens import Units
 
 
 def kept_bytes(data: np.ndarray, unit: Units, gone: np.ndarray, a: int, b: int) -> tuple:
@@ -59,7 +23,7 @@ def kept_bytes(data: np.ndarray, unit: Units, gone: np.ndarray, a: int, b: int)
     return b - a, int(cut.sum()), spans, hashlib.sha256(kept).hexdigest(), kept
 
 
-def remove_repeated_substrings(documents: DataFrame, size: int = 50, gram: int = 20) -> DataFrame:
+def remove_repeated_substrings(documents: DataFrame, size: int = 50, grams: tuple[int, ...] = (20, 38)) -> DataFrame:
     """Remove every byte covered by a ``size``-byte string that also starts under a smaller doc_id.
 
     Texts are judged as given, not as left after removal, and no match crosses
@@ -69,6 +33,6 @@ def remove_repeated_substrings(documents: DataFrame, size: int = 50, gram: int =
     count for no other row; rows that repeat a doc_id come back once each.
     Columns beside doc_id and text are ignored.
     """
-    repeated = repeated_windows(documents, size, gram, False, lambda placed: compare_suffixes(placed, size))
+    repeated = repeated_windows(documents, size, (*grams, size), words=False)
     schema = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     return without_windows(documents, repeated, size, False, kept_bytes, schema)

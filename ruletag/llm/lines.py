@@ -1,10 +1,10 @@
 """Removing lines that are the same as, or nearly the same as, an earlier line.
 
-An exact set-similarity join on the five-word shingles of lines.  Shingles are
-ordered by rarity, so that two lines of enough similarity share one within a
-short prefix; length and position rule out most partners before their sets are
-compared.  Rarity is judged by length, as long words are rare: any order that
-all lines share gives right results, and this one needs no counts.
+An exact set-similarity join on the words of lines.  Words are ordered by
+rarity, so that two lines of enough similarity share one within a short prefix;
+length and position rule out most partners before their sets are compared.
+Rarity is judged by length, as long words are rare: any order that all lines
+share gives right results, and this one needs no counts.
 
 Equal lines are settled first, so the join meets each text of a line once, and
 it asks only whether an earlier partner exists, so it never lists pairs.
@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ruletag.llm.expressions import SPACES, bound, shingles, words_in
+from ruletag.llm.expressions import SPACES, bound, words_in
 from ruletag.llm.scratch import saved
 
-SHINGLE = 5
 PLACE = ("doc_id", "mark", "line_no")
 
 
@@ -28,55 +27,52 @@ def mark() -> Column:
     return F.xxhash64("text")
 
 
-def rarity_token(words: Column) -> Column:
-    """A hash of the words; longer words give smaller numbers."""
-    length = F.least(F.length(F.concat_ws("", words)), F.lit(127)).cast("long")
-    return F.shiftleft(F.lit(127) - length, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(words), 8))
+def rarity_token(word: Column) -> Column:
+    """A hash of the word; longer words give smaller numbers."""
+    length = F.least(F.octet_length(word), F.lit(127)).cast("long")
+    return F.shiftleft(F.lit(127) - length, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
 
 def tokens(line: Column) -> Column:
-    """The distinct shingles of a line, rarest first; a line under five words is one shingle."""
+    """The distinct words of a line, rarest first."""
+    return F.sort_array(F.array_distinct(F.transform(words_in(F.lower(line)), rarity_token)))
 
-    def cut(words: Column) -> Column:
-        many = shingles(words, SHINGLE, lambda w, _: rarity_token(F.array(*[w[str(i)] for i in range(SHINGLE)])))
-        return F.when(F.size(words) < SHINGLE, F.array(rarity_token(words))).otherwise(F.array_distinct(many))
 
-    return F.sort_array(bound(words_in(F.lower(line)), cut))
+def may_match(similarity: float) -> Column:
+    """Rows ``one`` and ``other`` share a token, and their sizes and its positions allow for enough others."""
+    one, other = (lambda c: F.col(f"one.{c}")), (lambda c: F.col(f"other.{c}"))
+    reach = F.least("one.at", "other.at") + F.least(one("n") - one("at"), other("n") - other("at"))
+    return (
+        (one("token") == other("token"))
+        & (F.least("one.n", "other.n") >= F.greatest("one.n", "other.n") * similarity - 1e-9)
+        & (reach >= needed(similarity))
+    )
 
 
-def prefixed(lines: DataFrame, similarity: float, *more: str) -> DataFrame:
-    """A row for each token of the prefix that similar lines must share."""
-    sized = lines.withColumn("tokens", tokens(F.col("line"))).withColumn("n", F.size("tokens"))
-    prefix = F.slice("tokens", 1, (F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1).cast("int"))
-    return sized.select(*PLACE, *more, F.posexplode(prefix).alias("at", "token"))
+def needed(similarity: float) -> Column:
+    """How many words two lines must share."""
+    return F.ceil((F.col("one.n") + F.col("other.n")) * (similarity / (1 + similarity)) - 1e-9)
 
 
 def later_matches(lines: DataFrame, similarity: float) -> DataFrame:
-    """Places of those lines that have an earlier line of at least ``similarity``."""
-    alike = Window.partitionBy("token")
-    narrow = prefixed(lines, similarity).select(*PLACE, "token")
-    suspects = narrow.withColumn("n", F.count("*").over(alike)).where("n > 1").select(*PLACE).distinct()
-    rows = saved(prefixed(lines.join(suspects, list(PLACE), "left_semi"), similarity, "tokens", "n"))
-    one, other = rows.alias("one"), rows.alias("other")
-    place = lambda side: F.struct(*[f"{side}.{c}" for c in PLACE])
-    left = F.least(F.col("one.n") - F.col("one.at"), F.col("other.n") - F.col("other.at"))
-    total = F.col("one.n") + F.col("other.n")
-    needed = F.ceil(total * (similarity / (1 + similarity)) - 1e-9)
-    close = (
-        (F.col("one.token") == F.col("other.token"))
-        & (place("other") < place("one"))
-        & (F.least("one.n", "other.n") >= F.greatest("one.n", "other.n") * similarity - 1e-9)
-        & (F.least("one.at", "other.at") + left >= needed)
-        & (F.size(F.array_intersect("one.tokens", "other.tokens")) >= needed)
-    )
-    return one.join(other, close, "left_semi").select(*PLACE).distinct()
+    """Places of those lines that have an earlier line of at least ``similarity``; ``same`` names a line."""
+    sized = lines.select("same", tokens(F.col("line")).alias("tokens")).withColumn("n", F.size("tokens"))
+    prefix = F.slice("tokens", 1, (F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1).cast("int"))
+    narrow = sized.select("same", "n", F.posexplode(prefix).alias("at", "token"))
+    others = may_match(similarity) & (F.col("one.same") != F.col("other.same"))
+    partnered = saved(narrow.alias("one").join(narrow.alias("other"), others, "left_semi"))
+    whole = lines.join(partnered.select("same").distinct(), "same", "left_semi")
+    rows = saved(partnered.join(whole.select("same", F.struct(*PLACE).alias("place"), tokens(F.col("line")).alias("tokens")), "same"))
+    shared = F.size(F.array_intersect("one.tokens", "other.tokens")) >= needed(similarity)
+    earlier = may_match(similarity) & (F.col("other.place") < F.col("one.place")) & shared
+    return rows.alias("one").join(rows.alias("other"), earlier, "left_semi").select("place.*").distinct()
 
 
 def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Documents without the lines that an earlier line matches, in order of doc_id and line number.
 
-    Lines match if the Jaccard similarity of their sets of five-word shingles
-    is at least ``similarity``, whether or not the earlier line stays itself.
+    Lines match if the Jaccard similarity of their sets of words is at least
+    ``similarity``, whether or not the earlier line stays itself.
     Case and white space around words don't matter; lines without words stay.
     All columns stay; n_lines and n_removed are added (columns of those names
     are replaced).  A null text stays null.  Rows without doc_id come first in
@@ -86,11 +82,11 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     base = documents.drop("n_lines", "n_removed")
     split = base.select("doc_id", mark().alias("mark"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     worded = split.withColumn("line", F.btrim("line", F.lit(SPACES))).where("line <> ''").withColumn("same", F.xxhash64(F.lower("line")))
-    first = F.min(F.struct(*PLACE)).over(Window.partitionBy("same"))
-    known = saved(
-        worded.withColumn("repeats", F.struct(*PLACE) > first).select(*PLACE, "repeats", F.when(~F.col("repeats"), F.col("line")).alias("line"))
-    )
-    near = later_matches(known.where(~F.col("repeats")).drop("repeats").distinct(), similarity)
+    in_order = Window.partitionBy("same").orderBy(*PLACE)
+    repeats = F.struct(*PLACE) > F.first(F.struct(*PLACE)).over(in_order)
+    line = F.when(F.row_number().over(in_order) == 1, F.col("line"))
+    known = saved(worded.select(*PLACE, "same", repeats.alias("repeats"), line.alias("line")))
+    near = later_matches(known.where("line is not null").drop("repeats"), similarity)
     gone = known.where("repeats").select(*PLACE).unionByName(near).groupBy("doc_id", "mark").agg(F.collect_set("line_no").alias("gone"))
 
     def without(lines: Column) -> Column:

@@ -11,11 +11,6 @@ from ruletag.llm.mixing import ATTRIBUTES, mix, rake, tempered
 from ruletag.llm.warc import captured_pages, captures, read_records, write_archives
 
 
-def shingle_set(line):
-    words = line.lower().encode().split()
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
-
-
 def test_line_dedup(spark):
     rng = random.Random(6)
     texts, pool = [None, "", "\n", "a\n\na\n A ", "a b c\nb a c"], []
@@ -39,7 +34,7 @@ def test_line_dedup(spark):
     for i, text in enumerate(texts):
         kept = []
         for line in [] if text is None else text.split("\n"):
-            own = shingle_set(line)
+            own = set(line.lower().encode().split())
             if not own or not any(len(own & s) >= 0.8 * len(own | s) - 1e-9 for s in earlier):
                 kept.append(line)
             if own:

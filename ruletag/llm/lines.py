@@ -1,10 +1,10 @@
 """Removing lines that are the same as, or nearly the same as, an earlier line.
 
-An exact set-similarity join on the words of lines.  Words are ordered by
-rarity, so that two lines of enough similarity share one within a short prefix;
-length and position rule out most partners before their sets are compared.
-Rarity is judged by length, as long words are rare: any order that all lines
-share gives right results, and this one needs no counts.
+An exact set-similarity join on the five-word shingles of lines.  Shingles are
+ordered by rarity, so that two lines of enough similarity share one within a
+short prefix; length and position rule out most partners before their sets are
+compared.  A shingle counts as rare if it begins with a long word: any order
+that all lines share gives right results, and this one needs no counts.
 
 Equal lines are settled first, so the join meets each text of a line once, and
 it asks only whether an earlier partner exists, so it never lists pairs.
@@ -28,14 +28,26 @@ def mark() -> Column:
 
 
 def rarity_token(word: Column) -> Column:
-    """A hash of the word; longer words give smaller numbers."""
+    """A hash of the word below a byte that is smaller for longer words."""
     length = F.least(F.octet_length(word), F.lit(127)).cast("long")
     return F.shiftleft(F.lit(127) - length, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
 
 def tokens(line: Column) -> Column:
-    """The distinct words of a line, rarest first."""
-    return F.sort_array(F.array_distinct(F.transform(words_in(F.lower(line)), rarity_token)))
+    """The distinct five-word shingles of a line, rarest first; a shorter line is one shingle."""
+
+    def part(values: Column, start: int, size: Column) -> Column:
+        return F.slice(values, start, F.greatest(size, F.lit(0)))
+
+    def fives(words: Column) -> Column:
+        n = F.size(words)
+        pairs = F.zip_with(part(words, 1, n - 1), part(words, 2, n - 1), F.xxhash64)
+        fours = bound(pairs, lambda p: F.zip_with(part(p, 1, n - 4), part(p, 3, n - 4), F.xxhash64))
+        hashes = F.zip_with(fours, part(words, 5, n - 4), F.xxhash64)
+        ranked = F.zip_with(hashes, part(words, 1, n - 4), lambda h, w: w.bitwiseAND(F.lit(0x7F << 56)).bitwiseOR(F.shiftrightunsigned(h, 8)))
+        return F.when(n < 5, F.array(F.xxhash64(words))).otherwise(ranked)
+
+    return F.sort_array(F.array_distinct(bound(F.transform(words_in(F.lower(line)), rarity_token), fives)))
 
 
 def may_match(similarity: float) -> Column:
@@ -50,7 +62,7 @@ def may_match(similarity: float) -> Column:
 
 
 def needed(similarity: float) -> Column:
-    """How many words two lines must share."""
+    """How many shingles two lines must share."""
     return F.ceil((F.col("one.n") + F.col("other.n")) * (similarity / (1 + similarity)) - 1e-9)
 
 
@@ -71,8 +83,8 @@ def later_matches(lines: DataFrame, similarity: float) -> DataFrame:
 def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Documents without the lines that an earlier line matches, in order of doc_id and line number.
 
-    Lines match if the Jaccard similarity of their sets of words is at least
-    ``similarity``, whether or not the earlier line stays itself.
+    Lines match if the Jaccard similarity of their sets of five-word shingles
+    is at least ``similarity``, whether or not the earlier line stays itself.
     Case and white space around words don't matter; lines without words stay.
     All columns stay; n_lines and n_removed are added (columns of those names
     are replaced).  A null text stays null.  Rows without doc_id come first in

@@ -39,11 +39,14 @@ def tokens(line: Column) -> Column:
     def part(values: Column, start: int, size: Column) -> Column:
         return F.slice(values, start, F.greatest(size, F.lit(0)))
 
+    def both(a: Column, b: Column) -> Column:
+        return F.xxhash64(a, b)
+
     def fives(words: Column) -> Column:
         n = F.size(words)
-        pairs = F.zip_with(part(words, 1, n - 1), part(words, 2, n - 1), F.xxhash64)
-        fours = bound(pairs, lambda p: F.zip_with(part(p, 1, n - 4), part(p, 3, n - 4), F.xxhash64))
-        hashes = F.zip_with(fours, part(words, 5, n - 4), F.xxhash64)
+        pairs = F.zip_with(part(words, 1, n - 1), part(words, 2, n - 1), both)
+        fours = bound(pairs, lambda p: F.zip_with(part(p, 1, n - 4), part(p, 3, n - 4), both))
+        hashes = F.zip_with(fours, part(words, 5, n - 4), both)
         ranked = F.zip_with(hashes, part(words, 1, n - 4), lambda h, w: w.bitwiseAND(F.lit(0x7F << 56)).bitwiseOR(F.shiftrightunsigned(h, 8)))
         return F.when(n < 5, F.array(F.xxhash64(words))).otherwise(ranked)
 

@@ -73,11 +73,13 @@ def later_matches(lines: DataFrame, similarity: float) -> DataFrame:
     """Places of those lines that have an earlier line of at least ``similarity``; ``same`` names a line."""
     sized = lines.select("same", tokens(F.col("line")).alias("tokens")).withColumn("n", F.size("tokens"))
     prefix = F.slice("tokens", 1, (F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1).cast("int"))
-    narrow = sized.select("same", "n", F.posexplode(prefix).alias("at", "token"))
+    # The plain posexplode would first filter on the size of the prefix, and so compute the tokens twice.
+    narrow = sized.select("same", "n", F.posexplode_outer(prefix).alias("at", "token"))
     others = may_match(similarity) & (F.col("one.same") != F.col("other.same"))
     partnered = saved(narrow.alias("one").join(narrow.alias("other"), others, "left_semi"))
     whole = lines.join(partnered.select("same").distinct(), "same", "left_semi")
-    rows = saved(partnered.join(whole.select("same", F.struct(*PLACE).alias("place"), tokens(F.col("line")).alias("tokens")), "same"))
+    short = F.transform(tokens(F.col("line")), lambda t: (t % (1 << 31)).cast("int"))
+    rows = saved(partnered.join(whole.select("same", F.struct(*PLACE).alias("place"), short.alias("tokens")), "same"))
     shared = F.size(F.array_intersect("one.tokens", "other.tokens")) >= needed(similarity)
     earlier = may_match(similarity) & (F.col("other.place") < F.col("one.place")) & shared
     return rows.alias("one").join(rows.alias("other"), earlier, "left_semi").select("place.*").distinct()
@@ -101,7 +103,7 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     repeats = F.struct(*PLACE) > F.first(F.struct(*PLACE)).over(in_order)
     line = F.when(F.row_number().over(in_order) == 1, F.col("line"))
     known = saved(worded.select(*PLACE, "same", repeats.alias("repeats"), line.alias("line")))
-    near = later_matches(known.where("line is not null").drop("repeats"), similarity)
+    near = saved(later_matches(known.where("line is not null").drop("repeats"), similarity))
     gone = known.where("repeats").select(*PLACE).unionByName(near).groupBy("doc_id", "mark").agg(F.collect_set("line_no").alias("gone"))
 
     def without(lines: Column) -> Column:

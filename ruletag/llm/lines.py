@@ -71,10 +71,14 @@ def needed(similarity: float) -> Column:
 
 def later_matches(lines: DataFrame, similarity: float) -> DataFrame:
     """Places of those lines that have an earlier line of at least ``similarity``; ``same`` names a line."""
-    sized = lines.select("same", tokens(F.col("line")).alias("tokens")).withColumn("n", F.size("tokens"))
-    prefix = F.slice("tokens", 1, (F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1).cast("int"))
-    # The plain posexplode would first filter on the size of the prefix, and so compute the tokens twice.
-    narrow = sized.select("same", "n", F.posexplode_outer(prefix).alias("at", "token"))
+
+    def prefix(found: Column) -> Column:
+        n = F.size(found)
+        first = F.slice(found, 1, (n - F.ceil(n * similarity - 1e-9) + 1).cast("int"))
+        return F.transform(first, lambda token, at: F.struct(n.alias("n"), at.alias("at"), token.alias("token")))
+
+    # The plain explode would first filter on the size of the prefix, and so compute the tokens twice.
+    narrow = lines.select("same", F.explode_outer(bound(tokens(F.col("line")), prefix)).alias("p")).select("same", "p.*")
     others = may_match(similarity) & (F.col("one.same") != F.col("other.same"))
     partnered = saved(narrow.alias("one").join(narrow.alias("other"), others, "left_semi"))
     whole = lines.join(partnered.select("same").distinct(), "same", "left_semi")

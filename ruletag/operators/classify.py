@@ -146,33 +146,12 @@ def with_labels(df: DataFrame, ruleset: RuleSet, msg="msg", keep_fires: bool = F
     return out.withColumn("labels", labels_of("rule_hit"))
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Give CPU-bound regex work at least one partition per core.
-
-    Large inputs already arrive in many file splits and are left alone.  A
-    batch that arrives in fewer splits than the cluster has cores (one small
-    file, one row group) is spread round-robin and checkpointed: without the
-    cut, the optimizer would push the regex filter back below the shuffle,
-    into the single scan task.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    spread = df.repartition(cores)
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        return spread
-    return spread.checkpoint(eager=True)
-
-
 def classify(df: DataFrame, ruleset: RuleSet, hits_only: bool = False, msg="msg") -> DataFrame:
     """Tag messages with ``time_slot``, ``date_slot``, ``labels`` and ``rule_hit``.
 
     Keeps every input column.  With ``hits_only`` the rows no rule labels are
     dropped first, on the cheap level-1 test, before labels are built.
     """
-    df = spread_for_cpu(df)
     if hits_only:
         df = df.where(any_level1_passes(ruleset, msg))
     out = with_labels(df, ruleset, msg)

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ruletag.functions.dates import loose_date, month_of
-from ruletag.operators.joins import broadcast_if_small
 from ruletag.schemas import RESULT_COLUMNS
 
 LOOKBACK_DAYS = 220
@@ -64,14 +63,14 @@ def member_months(members: DataFrame, keys: list[str], days: int = LOOKBACK_DAYS
 
 def lookback_rows(history: DataFrame, members: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """History rows in some member's month window; repeats of history rows kept."""
-    months = broadcast_if_small(member_months(members, ["mobile_id"], days))
+    months = member_months(members, ["mobile_id"], days)
     keyed = history.withColumn("month", month_of("the_date"))
     return keyed.join(months, ["mobile_id", "month"], "left_semi").drop("month")
 
 
 def exact_window_rows(history: DataFrame, members: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """History rows whose date ``t`` has ``back - days <= t < back`` for some member."""
-    windows = broadcast_if_small(
+    windows = (
         members.select(
             F.col("mobile_id").alias("_id"),
             F.date_sub("back", days).alias("_lo"),
@@ -121,6 +120,6 @@ def pair_months(cohort: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
 
 def pair_rows(history: DataFrame, cohort: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """(pt, history row) for each batch and each history row in one of its windows, once per batch."""
-    months = broadcast_if_small(pair_months(cohort, days))
+    months = pair_months(cohort, days)
     keyed = history.withColumn("month", month_of("the_date"))
     return keyed.join(months, ["mobile_id", "month"], "inner").drop("month")

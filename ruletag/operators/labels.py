@@ -13,10 +13,14 @@ def labels_of(rule_hit) -> Column:
 
 
 def explode_labels(df: DataFrame, labels: str = "labels") -> DataFrame:
-    """One row per (input row, label); rows without labels disappear."""
-    return df.withColumn("label", F.explode(labels)).drop(labels)
+    """One row per (input row, label); rows without labels disappear.
+
+    The outer form keeps Spark from filtering on the size of the array below
+    the labelling, which would run every rule again for the filter.
+    """
+    return df.withColumn("label", F.explode_outer(labels)).drop(labels).where(F.col("label").isNotNull())
 
 
 def hit_labels(classified: DataFrame) -> DataFrame:
     """Hit rows of a classified frame, one row per label they hold."""
-    return explode_labels(classified.where(F.size("labels") > 0))
+    return explode_labels(classified)

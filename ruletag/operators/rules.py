@@ -28,8 +28,6 @@ from ruletag.schemas import FORWARD_COLUMNS, VETO_COLUMN
 USED_LEVELS = (1, 2)
 # Veto cell that means "no veto".
 NO_VETO = "."
-# Upper bound on the number of rules collected to the driver to build expressions.
-MAX_RULES = 5000
 
 PATTERN_COLUMNS = FORWARD_COLUMNS + [VETO_COLUMN]
 
@@ -220,9 +218,7 @@ def compile_rules(spark: SparkSession, rules: DataFrame) -> RuleSet:
     read.  The table is read once per call; validation runs again only when
     its content differs from a table validated before.
     """
-    content = tuple(sorted(tuple(r) for r in rules.limit(MAX_RULES * 4 + 1).collect()))
-    if len(content) > MAX_RULES * 4:
-        raise RuleError(f"rule table holds more than {MAX_RULES * 4} rows")
+    content = tuple(sorted(tuple(r) for r in rules.collect()))
     cached = _VALIDATED.get(content)
     if cached is not None:
         return cached
@@ -236,9 +232,7 @@ def _validate(spark: SparkSession, rules: DataFrame) -> RuleSet:
     if defects:
         detail = "; ".join(f"rule {d['rule_id']!r} (id {d['id']}): {d['defect']}" for d in defects)
         raise RuleError(f"rule table rejected: {detail}")
-    rows = rules_in_use(rules).limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise RuleError(f"more than {MAX_RULES} rules in use")
+    rows = rules_in_use(rules).collect()
     ruleset = RuleSet([_row_to_rule(r) for r in rows])
     rejected = set(engine_rejects(spark, ruleset.patterns()))
     if rejected:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ruletag.functions.dates import iso_date, month_of
-from ruletag.operators.labels import hit_labels
+from ruletag.operators.labels import explode_labels, hit_labels
 from ruletag.operators.topk import top_k, top_k_per_group
 from ruletag.plans import inputs
 
@@ -256,7 +256,7 @@ def label_share_drift(
 
     def shares(df: DataFrame, name: str) -> DataFrame:
         total = df.agg(F.count(F.lit(1)))
-        per = df.select(F.explode("labels").alias("label")).groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
+        per = explode_labels(df.select("labels")).groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
         return per.select("label", (F.col("_n") / total.scalar()).alias(name))
 
     both = shares(old, "old_share").join(shares(new, "new_share"), "label", "full")

@@ -20,13 +20,11 @@ from ruletag.operators.classify import (
     any_level1_passes,
     rule_matches,
     rule_vetoed,
-    spread_for_cpu,
     with_fires,
 )
 from ruletag.plans import inputs
 
 # Upper bound on a label code map collected into a literal map.
-MAX_LABEL_CODES = 100_000
 
 
 def rules_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +92,7 @@ def gate_source_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     # round per level-2 rule; each round is a join over the rule table.
     sources = direct.distinct()
     size = sources.count()
-    for _ in range(R.MAX_RULES):
+    while True:
         step = via.join(sources.withColumnRenamed("rule_id", "via"), "via").select("rule_id", "source")
         grown = direct.union(step).distinct().cache()
         n = grown.count()
@@ -124,7 +122,7 @@ def rule_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("level") == 1).alias("done"),
         (F.col("level") == 1).alias("complete"),
     )
-    for _ in range(R.MAX_RULES):
+    while True:
         open_rows = state.where(~F.col("done"))
         if open_rows.limit(1).count() == 0:
             break
@@ -161,7 +159,7 @@ def _per_rule_rows(one_row: DataFrame, ruleset: R.RuleSet, fields: dict[str, lis
 def rule_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule in use: rows matched, vetoed, blocked by the gate, and fired."""
     ruleset = inputs.rules(spark, data_dir)
-    msgs = spread_for_cpu(inputs.messages(spark, data_dir).select("msg"))
+    msgs = inputs.messages(spark, data_dir).select("msg")
     n = len(ruleset.rules)
     tested = with_fires(msgs, ruleset).select(
         F.array(*[rule_matches(r) for r in ruleset.rules]).alias("_m"),
@@ -200,7 +198,7 @@ def rule_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     label of its own on this data and is a candidate for removal.
     """
     ruleset = inputs.rules(spark, data_dir)
-    msgs = spread_for_cpu(inputs.messages(spark, data_dir).select("msg"))
+    msgs = inputs.messages(spark, data_dir).select("msg")
     fired = with_fires(msgs.where(any_level1_passes(ruleset)), ruleset)
     f = [F.element_at(FIRES, i + 1) for i in range(len(ruleset.rules))]
     aggs = []
@@ -311,7 +309,7 @@ def label_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     msgs = inputs.messages(spark, data_dir).select("row_key", "the_date", "file_no", "msg")
-    fired = with_fires(spread_for_cpu(msgs).where(any_level1_passes(ruleset)), ruleset)
+    fired = with_fires(msgs.where(any_level1_passes(ruleset)), ruleset)
     return (
         fired.select("row_key", "the_date", "file_no", F.posexplode(FIRES).alias("_i", "_f"))
         .where("_f")
@@ -339,9 +337,7 @@ def label_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_code_map(codes: DataFrame) -> Column:
     """The label code table as a literal map (it is configuration-sized)."""
-    rows = codes.where(F.col("label").isNotNull()).limit(MAX_LABEL_CODES + 1).collect()
-    if len(rows) > MAX_LABEL_CODES:
-        raise ValueError(f"label code table holds more than {MAX_LABEL_CODES} rows")
+    rows = codes.where(F.col("label").isNotNull()).collect()
     if not rows:
         return F.create_map().cast("map<string,string>")
     return F.create_map(*[x for r in rows for x in (F.lit(r["label"]), F.lit(r["code"]).cast("string"))])

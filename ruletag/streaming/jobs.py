@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ruletag.functions.dates import iso_date, iso_timestamp_ntz
 from ruletag.operators.classify import classify
 from ruletag.operators.cohort import LOOKBACK_DAYS, cohort_members
-from ruletag.operators.joins import broadcast_if_small
 from ruletag.operators.rules import RuleSet
 from ruletag.plans import inputs
 from ruletag.plans.workspace import Workspace
@@ -103,7 +102,7 @@ def first_hit_stream_to(spark: SparkSession, source: str, rules_source: str, out
     ruleset = inputs.load_rules(spark, rules_source)
     hits = classified_hits(message_stream(spark, source), ruleset)
     events = hits.select(
-        "mobile_id", "row_key", iso_timestamp_ntz("event_time").alias("ts"), F.explode("labels").alias("label")
+        "mobile_id", "row_key", iso_timestamp_ntz("event_time").alias("ts"), F.explode_outer("labels").alias("label")
     ).where(F.col("mobile_id").isNotNull() & F.col("ts").isNotNull())
     firsts = events.groupBy("mobile_id", "label").agg(F.min(F.struct("ts", "row_key")).alias("first"))
     query = (
@@ -123,7 +122,7 @@ def window_count_stream_to(
     ruleset = inputs.load_rules(spark, rules_source)
     hits = classified_hits(message_stream(spark, source), ruleset)
     events = (
-        hits.select(wall_clock_instant(iso_timestamp_ntz("event_time")).alias("ts"), F.explode("labels").alias("label"))
+        hits.select(wall_clock_instant(iso_timestamp_ntz("event_time")).alias("ts"), F.explode_outer("labels").alias("label"))
         .where(F.col("ts").isNotNull())
         .withWatermark("ts", lateness)
     )
@@ -165,7 +164,7 @@ def cohort_alert_stream_to(
 ) -> None:
     """Alert when a cohort member receives a hit dated within 220 days before their reference date."""
     ruleset = inputs.load_rules(spark, rules_source)
-    members = broadcast_if_small(
+    members = (
         cohort_members(cohort).select(
             F.col("mobile_id").alias("_id"), "pt", "back_date", F.col("back").alias("_b")
         ).distinct()

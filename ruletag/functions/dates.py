@@ -31,15 +31,7 @@ def is_iso_datetime(c) -> Column:
 
 def iso_timestamp_ntz(c) -> Column:
     """Parse a valid zero-padded ``yyyy-MM-dd HH:mm:ss[.ffffff]`` as timestamp_ntz."""
-    c = _col(c)
-    whole = F.try_to_timestamp(F.substring(c, 1, 19), F.lit("yyyy-MM-dd HH:mm:ss"))
-    frac = F.when(
-        F.length(c) > 20,
-        F.rpad(F.substring(c, 21, 6), 6, "0").cast("bigint"),
-    ).otherwise(F.lit(0).cast("bigint"))
-    ts = F.to_timestamp_ntz(F.date_format(whole, "yyyy-MM-dd HH:mm:ss"))
-    ts = F.timestamp_add("MICROSECOND", frac, ts)
-    return F.when(is_iso_datetime(c) & whole.isNotNull(), ts)
+    return F.when(is_iso_datetime(c), _col(c).try_cast("timestamp_ntz"))
 
 
 def month_of(c) -> Column:

@@ -15,6 +15,8 @@ member-month at most once, and a hot id is spread over its months.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +70,17 @@ def lookback_rows(history: DataFrame, members: DataFrame, days: int = LOOKBACK_D
     return keyed.join(months, ["mobile_id", "month"], "left_semi").drop("month")
 
 
+def in_bounds(start: dt.date, end: dt.date) -> Column:
+    """the_date within [start, end], both known before the scan, so that a partitioned table is pruned."""
+    return loose_date("the_date").between(F.lit(start), F.lit(end))
+
+
+def in_month_bounds(start: dt.date, end: dt.date) -> Column:
+    """the_date's first seven characters within the months of ``start`` and ``end``."""
+    last = end.strftime("%Y-%m")
+    return (F.col("the_date") >= start.strftime("%Y-%m")) & (F.col("the_date") < last[:-1] + chr(ord(last[-1]) + 1))
+
+
 def exact_window_rows(history: DataFrame, members: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """History rows whose date ``t`` has ``back - days <= t < back`` for some member."""
     windows = (
@@ -75,11 +88,15 @@ def exact_window_rows(history: DataFrame, members: DataFrame, days: int = LOOKBA
             F.col("mobile_id").alias("_id"),
             F.date_sub("back", days).alias("_lo"),
             F.col("back").alias("_hi"),
-        ).distinct()
+        )
+        .distinct()
+        # Months as a second key spread a hot id over several tasks.
+        .withColumn("_m", F.explode(F.sequence(F.trunc("_lo", "month"), F.trunc("_hi", "month"), F.expr("interval 1 month"))))
     )
-    keyed = history.withColumn("_t", loose_date("the_date"))
-    cond = (keyed["mobile_id"] == windows["_id"]) & (keyed["_t"] >= windows["_lo"]) & (keyed["_t"] < windows["_hi"])
-    return keyed.join(windows, cond, "left_semi").drop("_t")
+    keyed = history.withColumn("_t", loose_date("the_date")).withColumn("_month", F.trunc("_t", "month"))
+    same = (keyed["mobile_id"] == windows["_id"]) & (keyed["_month"] == windows["_m"])
+    inside = (keyed["_t"] >= windows["_lo"]) & (keyed["_t"] < windows["_hi"])
+    return keyed.join(windows, same & inside, "left_semi").drop("_t", "_month")
 
 
 def month_spine(bounds: DataFrame) -> DataFrame:
@@ -119,7 +136,10 @@ def pair_months(cohort: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
 
 
 def pair_rows(history: DataFrame, cohort: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """(pt, history row) for each batch and each history row in one of its windows, once per batch."""
+    """pt, mobile_id, rule_hit and rows: how many history rows each batch's windows hold, in one or more parts.
+
+    The history is counted before the join, so a busy id costs a few rows a month.
+    """
     months = pair_months(cohort, days)
-    keyed = history.withColumn("month", month_of("the_date"))
-    return keyed.join(months, ["mobile_id", "month"], "inner").drop("month")
+    counted = history.groupBy("mobile_id", month_of("the_date").alias("month"), "rule_hit").agg(F.count("*").alias("rows"))
+    return counted.join(months, ["mobile_id", "month"]).drop("month")

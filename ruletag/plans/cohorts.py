@@ -39,6 +39,13 @@ def legacy_rows(history: DataFrame, members: DataFrame) -> DataFrame:
 def cohort_delivery(history: DataFrame, cohort: DataFrame, pattern: str, window: str = "months") -> DataFrame:
     """The delivery rows of cohort ``pattern`` (result columns, ``file_no = pattern``)."""
     members = C.cohort_members(cohort, pattern)
+    start, end = C.cohort_bounds(members).first()
+    if start is None:
+        history = history.limit(0)
+    elif window == "exact":
+        history = history.where(C.in_bounds(start, end))
+    else:
+        history = history.where(C.in_month_bounds(start, end))
     if window == "months":
         rows = C.lookback_rows(history, members)
     elif window == "exact":
@@ -60,9 +67,9 @@ def deliver(
     target_location: str | None = None,
 ) -> dict:
     """Replace batch ``pattern`` of ``target`` with the cohort's delivery rows."""
+    create_result_table(spark, target, target_location)
     if C.cohort_members(cohort, pattern).limit(1).count() == 0:
         return {"rows": 0, "partitions": 0, "dropped": 0, "skipped": "cohort has no members"}
-    create_result_table(spark, target, target_location)
     rows = cohort_delivery(history, cohort, pattern, window)
     return replace_scope(rows, target, F.col("file_no") == F.lit(pattern))
 
@@ -88,12 +95,17 @@ def run_cohort_extract(
     )
 
 
+def delivered(spark: SparkSession, target: str, pattern: str) -> DataFrame:
+    """What a delivery table holds for batch ``pattern``."""
+    return read_history(spark, target).where(F.col("file_no") == pattern)
+
+
 def _delivery_job(spark: SparkSession, data_dir: str, pattern: str, window: str) -> DataFrame:
     ws = Workspace(spark)
     target, location = ws.table("delivery")
     history, cohort = inputs.history(spark, data_dir), inputs.cohorts(spark, data_dir)
     deliver(spark, history, cohort, target, pattern, window, location)
-    return cohort_delivery(history, cohort, pattern, window)
+    return delivered(spark, target, pattern)
 
 
 def cohort_extract(spark: SparkSession, data_dir: str, pattern: str = EXAMPLE_PATTERN) -> DataFrame:
@@ -119,7 +131,7 @@ def cohort_extract_fresh(spark: SparkSession, data_dir: str, pattern: str = EXAM
     target, location = ws.table("delivery")
     cohort = inputs.cohorts(spark, data_dir)
     deliver(spark, hits, cohort, target, pattern, "months", location)
-    return cohort_delivery(hits, cohort, pattern, "months")
+    return delivered(spark, target, pattern)
 
 
 def cohort_bounds(spark: SparkSession, data_dir: str, pattern: str = EXAMPLE_PATTERN) -> DataFrame:
@@ -142,10 +154,10 @@ def cohort_member_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     kept = C.pair_rows(inputs.history(spark, data_dir), cohort)
     per_pair = (
-        kept.select("pt", "mobile_id", F.posexplode(F.split("rule_hit", ",", -1)).alias("_pos", "label"))
+        kept.select("pt", "mobile_id", "rows", F.posexplode(F.split("rule_hit", ",", -1)).alias("_pos", "label"))
         .groupBy("pt", "mobile_id")
         .agg(
-            F.count_if(F.col("_pos") == 0).alias("rows"),
+            F.sum(F.when(F.col("_pos") == 0, F.col("rows"))).alias("rows"),
             F.count_distinct("label").alias("labels"),
         )
     )
@@ -163,6 +175,6 @@ def cohort_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         explode_labels(kept.withColumn("labels", F.array_distinct(F.split("rule_hit", ",", -1))))
         .groupBy("pt", "label")
-        .agg(F.count_distinct("mobile_id").alias("members"), F.count(F.lit(1)).alias("rows"))
+        .agg(F.count_distinct("mobile_id").alias("members"), F.sum("rows").alias("rows"))
     )
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ruletag.plans import inputs
-from ruletag.plans.classification import run_audit
+from ruletag.plans.classification import refresh_result_table, run_audit
 from ruletag.plans.workspace import Workspace
-from ruletag.sinks.tables import archive_table, drop_batch_partitions
+from ruletag.sinks.tables import append_partitions, archive_table, create_result_table
+from ruletag.sinks.tables import drop_batch_partitions as drop_partitions_of_batch
 from ruletag.sources.messages import scan_file_no as scan_file_no_rows
 from ruletag.sources.tables import read_history, table_path
 
@@ -21,7 +22,7 @@ def scan_file_no(spark: SparkSession, data_dir: str, file_no: str = EXAMPLE_BATC
 
 def drop_batch(spark: SparkSession, table: str, file_no: str) -> DataFrame:
     """Drop every partition of batch ``file_no`` from a result table and return the table."""
-    drop_batch_partitions(spark, table, file_no)
+    drop_partitions_of_batch(spark, table, file_no)
     return read_history(spark, table)
 
 
@@ -42,3 +43,23 @@ def archive_audit_table(spark: SparkSession, data_dir: str) -> DataFrame:
     archived = f"{audit}_archived"
     archive_table(spark, audit, archived)
     return spark.table(archived)
+
+
+def history_table(spark: SparkSession, data_dir: str) -> str:
+    """The labelled history as a new partitioned result table."""
+    table, location = Workspace(spark).table("result")
+    create_result_table(spark, table, location)
+    append_partitions(inputs.history(spark, data_dir), table)
+    return table
+
+
+def drop_batch_partitions(spark: SparkSession, data_dir: str, file_no: str = EXAMPLE_BATCH) -> DataFrame:
+    """The labelled history as a result table, after one batch is dropped from it."""
+    return drop_batch(spark, history_table(spark, data_dir), file_no)
+
+
+def master_refresh(spark: SparkSession, data_dir: str, start: str = "2024-03-01", end: str = "2024-03-08") -> DataFrame:
+    """The labelled history as a result table, after a new run over [start, end) is merged into it."""
+    table = history_table(spark, data_dir)
+    refresh_result_table(spark, table_path(data_dir, inputs.MESSAGES), table, table_path(data_dir, inputs.RULES), start, end)
+    return read_history(spark, table)

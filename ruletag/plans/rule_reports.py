@@ -335,17 +335,18 @@ def label_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def label_code_map(codes: DataFrame) -> Column:
-    """The label code table as a literal map (it is configuration-sized)."""
-    rows = codes.where(F.col("label").isNotNull()).collect()
-    if not rows:
+def label_code_map(codes: DataFrame, labels: set[str]) -> Column:
+    """The codes of ``labels`` as a literal map, however large the code table is."""
+    found = {r["label"]: r["code"] for r in codes.where(F.col("label").isin(*labels)).collect()} if labels else {}
+    if not found:
         return F.create_map().cast("map<string,string>")
-    return F.create_map(*[x for r in rows for x in (F.lit(r["label"]), F.lit(r["code"]).cast("string"))])
+    return F.create_map(*[F.lit(x).cast("string") for pair in found.items() for x in pair])
 
 
 def label_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hit's labels with their short codes (NULL where unmapped)."""
-    codes = label_code_map(inputs.label_codes(spark, data_dir))
+    labels = {label for rule in inputs.rules(spark, data_dir).rules for label in rule.label_parts}
+    codes = label_code_map(inputs.label_codes(spark, data_dir), labels)
     hits = inputs.classified(spark, data_dir, hits_only=True)
     with_codes = hits.select(
         "row_key", "the_date", "file_no", "labels", F.transform("labels", lambda x: F.try_element_at(codes, x)).alias("codes")

@@ -1,11 +1,13 @@
 """Result, delivery, audit and sample tables.
 
-Partition replacement follows three rules:
+Partition replacement follows four rules:
 
 * writes use dynamic partition overwrite, so only partitions present in the
   new rows are replaced; the session setting is restored afterwards;
 * partitions in a job's scope that the new rows no longer produce are dropped
   *after* the write, so a failed job never leaves its scope empty;
+* an empty partition value is stored under a name of its own, apart from NULL;
+  the readers in :mod:`ruletag.sources` turn it back;
 * user values reach DDL only as parameter markers, never pasted into SQL.
 
 Rows are spread over writers with the ``rebalance`` hint on the partition
@@ -19,14 +21,16 @@ from __future__ import annotations
 from contextlib import contextmanager
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ruletag.schemas import PARTITION_COLUMNS, RESULT_COLUMNS
+from ruletag.sources.io import EMPTY_PARTITION, partitions_stored
 
 # Rows per output file of a classification write.
 ROWS_PER_BUCKET = 16_000_000
-# Hive's marker for a NULL (or empty) partition value.
+# Hive's marker for a NULL partition value.
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Partition specs per DROP statement.
 DROP_BATCH = 200
@@ -94,7 +98,7 @@ def table_partitions(spark: SparkSession, table: str) -> list[tuple[str | None,
         values = {}
         for part in row[0].split("/"):
             key, _, raw = part.partition("=")
-            values[key] = None if raw == DEFAULT_PARTITION else unquote(raw)
+            values[key] = {DEFAULT_PARTITION: None, EMPTY_PARTITION: ""}.get(raw, unquote(raw))
         out.append((values.get("the_date"), values.get("file_no")))
     return out
 
@@ -107,8 +111,7 @@ def drop_partitions(spark: SparkSession, table: str, specs: list[tuple[str | Non
         clauses, args = [], {}
         for i, (d, f) in enumerate(chunk):
             clauses.append(f"PARTITION (the_date = :d{i}, file_no = :f{i})")
-            args[f"d{i}"] = DEFAULT_PARTITION if d is None else d
-            args[f"f{i}"] = DEFAULT_PARTITION if f is None else f
+            args[f"d{i}"], args[f"f{i}"] = (DEFAULT_PARTITION if v is None else v or EMPTY_PARTITION for v in (d, f))
         spark.sql(f"ALTER TABLE {quote_name(table)} DROP IF EXISTS " + ", ".join(clauses), args=args)
     return len(specs)
 
@@ -127,13 +130,8 @@ def partitions_matching(spark: SparkSession, specs, condition: Column) -> list[t
     return [(r[0], r[1]) for r in frame.where(F.coalesce(condition, F.lit(False))).collect()]
 
 
-def _partition_value(v: str | None) -> str | None:
-    # An empty partition value is stored as the default (NULL) partition.
-    return None if v is None or v == "" else v
-
-
 def _prepared(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*columns).hint("rebalance", *PARTITION_COLUMNS)
+    return partitions_stored(df.select(*columns)).hint("rebalance", *PARTITION_COLUMNS)
 
 
 def overwrite_partitions(
@@ -158,14 +156,12 @@ def overwrite_partitions(
         )
     try:
         metrics = obs.get
-        found = metrics.get("parts", [])
-        rows = int(metrics.get("rows", 0))
-    except Exception:
-        # No metrics arrive when the write ran no task; count directly.
-        found = [r.asDict() for r in df.select(*PARTITION_COLUMNS).distinct().collect()]
-        rows = df.count() if found else 0
-    parts = {(_partition_value(p["the_date"]), _partition_value(p["file_no"])) for p in found}
-    return rows, parts
+    except Py4JJavaError as error:
+        # Spark leaves the observation out of a plan that it knows to be empty.
+        if error.java_exception.getClass().getName() != "java.lang.AssertionError" or not df.isEmpty():
+            raise
+        metrics = {}
+    return int(metrics.get("rows", 0)), {(p["the_date"], p["file_no"]) for p in metrics.get("parts", [])}
 
 
 def replace_scope(
@@ -184,15 +180,34 @@ def replace_scope(
     return {"rows": rows, "partitions": len(written), "dropped": dropped}
 
 
+def finished_steps(spark: SparkSession, table: str, tag: str) -> set[str]:
+    """Steps of job ``tag`` that the table's properties record as done."""
+    start = _step_prefix(tag)
+    found = [r[0] for r in spark.sql(f"SHOW TBLPROPERTIES {quote_name(table)}").collect()]
+    return {key.removeprefix(start) for key in found if key.startswith(start)}
+
+
+def record_steps(spark: SparkSession, table: str, tag: str, steps: list[str]) -> None:
+    """Record steps of job ``tag`` in the table's properties, which are gone when the table is."""
+    pairs = ", ".join(f"{_string_literal(_step_prefix(tag) + step)} = 'done'" for step in steps)
+    spark.sql(f"ALTER TABLE {quote_name(table)} SET TBLPROPERTIES ({pairs})")
+
+
+def _step_prefix(tag: str) -> str:
+    return f"finished.{tag}."
+
+
 def append_partitions(df: DataFrame, table: str, rows_per_file: int = ROWS_PER_BUCKET) -> None:
     """Append rows into dynamic partitions."""
     columns = df.sparkSession.table(table).columns
     _prepared(df, columns).write.option("maxRecordsPerFile", rows_per_file).insertInto(table)
 
 
-def write_audit_table(df: DataFrame, table: str, location: str | None = None, fmt: str = "orc") -> None:
-    """Create or replace a whole, unpartitioned table."""
-    writer = df.write.mode("overwrite").format(fmt)
+def write_audit_table(
+    df: DataFrame, table: str, location: str | None = None, fmt: str = "orc", rows_per_file: int = ROWS_PER_BUCKET
+) -> None:
+    """Create or replace a whole, unpartitioned table, in files of even size."""
+    writer = df.hint("rebalance").write.mode("overwrite").format(fmt).option("maxRecordsPerFile", rows_per_file)
     if location is not None:
         writer = writer.option("path", location)
     writer.saveAsTable(table)

@@ -12,6 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ruletag.schemas import PARTITION_COLUMNS
+
+
+#: Stands for an empty text in partition columns: Hive-style tables store both '' and NULL as NULL.
+EMPTY_PARTITION = "__EMPTY__"
+
+
+def partitions_stored(df: DataFrame) -> DataFrame:
+    """``df`` with '' in partition columns written out, so that it stays apart from NULL."""
+    return df.withColumns({c: F.when(F.col(c) == "", EMPTY_PARTITION).otherwise(F.col(c)) for c in PARTITION_COLUMNS})
+
+
+def partitions_restored(df: DataFrame) -> DataFrame:
+    """Inverse of :func:`partitions_stored`; filters on the result still prune partitions."""
+    found = [c for c in PARTITION_COLUMNS if c in df.columns]
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_PARTITION, "").otherwise(F.col(c)) for c in found})
+
 
 def is_path(source: str) -> bool:
     return "/" in source or source.endswith((".parquet", ".orc", ".tsv", ".txt", ".csv"))
@@ -25,7 +42,7 @@ def read_table(spark: SparkSession, source: str, schema: T.StructType) -> DataFr
         if source.endswith((".tsv", ".txt", ".csv")):
             return read_delimited(spark, source, schema)
         return spark.read.schema(schema).parquet(source)
-    df = spark.table(source)
+    df = partitions_restored(spark.table(source))
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ruletag.functions.dates import iso_date, iso_timestamp_ntz
@@ -12,6 +14,7 @@ from ruletag.operators.rules import RuleSet
 from ruletag.plans import inputs
 from ruletag.plans.workspace import Workspace
 from ruletag.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, PARTITION_COLUMNS, RESULT_COLUMNS, RESULT_SCHEMA
+from ruletag.sources.io import partitions_restored, partitions_stored
 from ruletag.sources.tables import table_path
 
 # Lateness allowance of the hourly windowed counts.
@@ -38,18 +41,18 @@ def classified_hits(stream: DataFrame, ruleset: RuleSet) -> DataFrame:
     return classify(stream, ruleset, hits_only=True)
 
 
-def wall_clock_instant(ts_ntz) -> F.Column:
+def wall_clock_instant(ts_ntz) -> Column:
     """A time-zone-free time as the instant with that wall clock in UTC.
 
     Watermarks and windows need instants; keeping the wall clock in UTC makes
     hourly windows follow the message's own clock whatever the session zone.
     """
-    return F.to_utc_timestamp(ts_ntz.cast("timestamp"), F.current_timezone())
+    return F.concat(ts_ntz.cast("string"), F.lit("Z")).cast("timestamp")
 
 
-def wall_clock(instant) -> F.Column:
-    """Inverse of :func:`wall_clock_instant`."""
-    return F.from_utc_timestamp(instant, F.current_timezone()).cast("timestamp_ntz")
+def wall_clock(instant) -> Column:
+    """Inverse of :func:`wall_clock_instant`, to the second."""
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def run_to_end(query) -> None:
@@ -60,22 +63,29 @@ def run_to_end(query) -> None:
 
 
 def classify_stream_to(spark: SparkSession, source: str, rules_source: str, output: str, checkpoint: str) -> None:
-    """Classify arriving messages and append the hits to a partitioned result folder.
+    """Classify arriving messages and append the hits to a result folder, partitioned as result tables are.
 
-    The file sink's commit log makes the append exactly-once across restarts.
+    Each micro-batch has a sub-folder of its own, replaced if the batch runs
+    again, so a restart neither loses nor repeats rows.  Read the folder with
+    :func:`streamed_hits`.
     """
     ruleset = inputs.load_rules(spark, rules_source)
     hits = classified_hits(message_stream(spark, source), ruleset).select(*RESULT_COLUMNS)
     query = (
-        hits.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy(*PARTITION_COLUMNS)
+        hits.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(_keyed_batches(output, PARTITION_COLUMNS))
         .trigger(availableNow=True)
-        .start(output)
+        .start()
     )
     run_to_end(query)
 
 
+def streamed_hits(spark: SparkSession, output: str) -> DataFrame:
+    """The result rows that :func:`classify_stream_to` has written."""
+    # A declared schema keeps partition values such as batch '007' as strings.
+    return partitions_restored(spark.read.schema(RESULT_SCHEMA).parquet(output)).select(*RESULT_COLUMNS)
+
+
 def dedup_stream_to(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
     """Pass each row_key on once; the set of seen keys is checkpointed state."""
     unique = message_stream(spark, source).dropDuplicates(["row_key"])
@@ -88,11 +98,13 @@ def dedup_stream_to(spark: SparkSession, source: str, output: str, checkpoint: s
     run_to_end(query)
 
 
-def _keyed_batches(output: str):
+def _keyed_batches(output: str, partitions: Sequence[str] = ()):
     """A foreachBatch writer that puts each batch in its own folder, replaced on replay."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        if partitions:
+            batch = partitions_stored(batch).hint("rebalance", *partitions)
+        batch.write.mode("overwrite").partitionBy(*partitions).parquet(f"{output}/batch={batch_id}")
 
     return write
 
@@ -116,16 +128,28 @@ def first_hit_stream_to(spark: SparkSession, source: str, rules_source: str, out
 
 
 def window_count_stream_to(
-    spark: SparkSession, source: str, rules_source: str, output: str, checkpoint: str, lateness: str = LATENESS
+    spark: SparkSession,
+    source: str,
+    rules_source: str,
+    output: str,
+    checkpoint: str,
+    lateness: str | None = LATENESS,
+    passed: Column | None = None,
 ) -> None:
-    """Hourly hits per label by event time, accepting rows up to ``lateness`` late."""
+    """Hourly hits per label by event time, accepting rows up to ``lateness`` late.
+
+    Without ``lateness`` every row counts, and the state keeps one row per hour
+    and label.  ``passed`` limits the counts to some of the messages.
+    """
     ruleset = inputs.load_rules(spark, rules_source)
-    hits = classified_hits(message_stream(spark, source), ruleset)
+    stream = message_stream(spark, source)
+    hits = classified_hits(stream if passed is None else stream.where(passed), ruleset)
     events = (
         hits.select(wall_clock_instant(iso_timestamp_ntz("event_time")).alias("ts"), F.explode_outer("labels").alias("label"))
         .where(F.col("ts").isNotNull())
-        .withWatermark("ts", lateness)
     )
+    if lateness:
+        events = events.withWatermark("ts", lateness)
     counts = events.groupBy(F.window("ts", "1 hour").alias("w"), "label").agg(F.count(F.lit(1)).alias("hits"))
     query = (
         counts.select(wall_clock(F.col("w.start")).alias("window_start"), "label", "hits")
@@ -138,25 +162,37 @@ def window_count_stream_to(
     run_to_end(query)
 
 
+def streamed_window_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The counts that :func:`window_count_stream_to` has reached."""
+    # Counts only grow, so a window's latest value is its largest update.
+    return spark.read.parquet(output).groupBy("window_start", "label").agg(F.max("hits").alias("hits"))
+
+
+def filed_late(days: int) -> Column:
+    """The partition date is more than ``days`` after the receive day; false where either is no date."""
+    return F.coalesce(F.datediff(iso_date("the_date"), iso_date(F.substring("event_time", 1, 10))) > days, F.lit(False))
+
+
 def late_split_stream_to(
-    spark: SparkSession, source: str, output: str, checkpoint: str, allowance_days: int = 7
+    spark: SparkSession, source: str, rules_source: str, output: str, checkpoint: str, allowance_days: int = 7
 ) -> None:
-    """Send rows filed more than ``allowance_days`` after their event day to a side folder.
+    """Keep messages filed late out of the hourly counts, in a table of their own.
 
-    The rest go on to the ``on_time`` folder that windowed counts read.
+    Late messages go to ``quarantine`` below ``output``, the hourly label counts
+    of all others to ``counts``.  Lateness depends on the message alone, so
+    the order of arrival changes neither.
     """
-    stream = message_stream(spark, source)
-    lag = F.datediff(iso_date("the_date"), iso_date(F.substring("event_time", 1, 10)))
-    tagged = stream.withColumn("late", F.coalesce(lag > allowance_days, F.lit(False)))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where("late").drop("late").write.mode("overwrite").parquet(f"{output}/quarantine/batch={batch_id}")
-        batch.where(~F.col("late")).drop("late").write.mode("overwrite").parquet(f"{output}/on_time/batch={batch_id}")
-
+    late = filed_late(allowance_days)
     query = (
-        tagged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
+        message_stream(spark, source)
+        .where(late)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{checkpoint}/quarantine")
+        .trigger(availableNow=True)
+        .start(f"{output}/quarantine")
     )
     run_to_end(query)
+    window_count_stream_to(spark, source, rules_source, f"{output}/counts", f"{checkpoint}/counts", lateness=None, passed=~late)
 
 
 def cohort_alert_stream_to(
@@ -199,8 +235,7 @@ def _paths(spark: SparkSession, kind: str) -> tuple[str, str]:
 def classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _paths(spark, "stream_result")
     classify_stream_to(spark, table_path(data_dir, inputs.MESSAGES), table_path(data_dir, inputs.RULES), out, ckpt)
-    # A declared schema keeps partition values such as batch '007' as strings.
-    return spark.read.schema(RESULT_SCHEMA).parquet(out)
+    return streamed_hits(spark, out)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,15 +257,13 @@ def stream_label_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     window_count_stream_to(
         spark, table_path(data_dir, inputs.MESSAGES), table_path(data_dir, inputs.RULES), out, ckpt
     )
-    updates = spark.read.parquet(out).select("window_start", "label", "hits")
-    # Counts only grow, so a window's final value is its largest update.
-    return updates.groupBy("window_start", "label").agg(F.max("hits").alias("hits")).where(F.col("hits") > 0)
+    return streamed_window_counts(spark, out)
 
 
 def stream_late_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows diverted to the side table because they arrived too late."""
     out, ckpt = _paths(spark, "stream_late")
-    late_split_stream_to(spark, table_path(data_dir, inputs.MESSAGES), out, ckpt)
+    late_split_stream_to(spark, table_path(data_dir, inputs.MESSAGES), table_path(data_dir, inputs.RULES), out, ckpt)
     return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{out}/quarantine").select(*MESSAGE_COLUMNS)
 
 

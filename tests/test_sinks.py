@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ruletag.plans import cohorts
-from ruletag.plans.classification import run_classification, run_days
-from ruletag.schemas import MESSAGE_SCHEMA, RESULT_COLUMNS, RESULT_SCHEMA, RULE_SCHEMA
+from ruletag.plans.classification import copy_partition, run_classification, run_days
+from ruletag.schemas import MESSAGE_SCHEMA, RESULT_SCHEMA, RULE_SCHEMA
 from ruletag.sinks.tables import (
     append_partitions,
     create_result_table,
@@ -16,6 +16,8 @@ from ruletag.sinks.tables import (
     replace_scope,
     table_partitions,
 )
+from ruletag.sources.messages import read_messages
+from ruletag.sources.tables import read_history
 from tests.test_classify import EDGE_RULES
 
 
@@ -31,7 +33,7 @@ def result_rows(spark, rows):
 
 
 def read(spark, table):
-    return sorted(tuple(r) for r in spark.table(table).select(*RESULT_COLUMNS).collect())
+    return sorted((tuple(r) for r in read_history(spark, table).collect()), key=repr)
 
 
 def test_overwrite_replaces_only_present_partitions(spark, table):
@@ -96,6 +98,45 @@ def test_backfill_restart_skips_finished_days(spark, tmp_path, table):
     assert sorted(r[4] for r in read(spark, table)) == days
 
 
+def test_recreated_table_gets_all_its_days(spark, tmp_path, table):
+    src, rules = _sources(spark, tmp_path, [_msg(str(d), "top of the", f"2024-01-0{d}", "b1") for d in (1, 2)])
+    days = ["2024-01-01", "2024-01-02"]
+    run_days(spark, src, table, rules, days, progress_tag="t")
+    spark.sql(f"DROP TABLE {table}")
+    again = run_days(spark, src, table, rules, days, target_location=str(tmp_path / "again"), progress_tag="t")
+    assert again["skipped_days"] == 0 and [r[4] for r in read(spark, table)] == days
+
+
+def test_empty_and_null_dates_are_separate_partitions(spark, tmp_path, table):
+    src, rules = _sources(spark, tmp_path, [_msg(str(i), "top of the", day, "b1") for i, day in enumerate([None, "", "2024-01-05"])])
+    run_classification(spark, src, table, "customer", "b1", rules)
+    assert {r[4] for r in read(spark, table)} == {"", "2024-01-05", None}
+    run_classification(spark, src, table, ".*", "all", rules)
+    assert {r[4] for r in read(spark, table)} == {"", "2024-01-05", None}
+    replace_scope(result_rows(spark, []), table, F.col("the_date") == "")
+    assert {r[4] for r in read(spark, table)} == {"2024-01-05", None}
+
+
+def test_sample_is_replaced_and_emptied(spark, tmp_path):
+    src, _ = _sources(spark, tmp_path, [_msg("1", "a", "2024-01-05", "b6"), _msg("2", "b", "2024-01-05", "b7")])
+    name = f"sample_{uuid.uuid4().hex[:8]}"
+    for batch, keys in (("b7", ["2"]), ("b6", ["1"]), ("none", [])):
+        copy_partition(spark, src, name, "2024-01-05", batch, str(tmp_path / name))
+        assert [r.row_key for r in read_messages(spark, name).collect()] == keys
+
+
+def test_deliveries_read_only_the_months_they_need(spark, table):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    rows = [("a", "t1", "0", "x", f"2024-{m:02}-05", "b1") for m in range(1, 13)]
+    append_partitions(result_rows(spark, rows), table)
+    cohort = spark.createDataFrame([("a", "2024-10-05", "c1")], "mobile_id string, back_date string, pt string")
+    for window, months in (("months", range(3, 11)), ("exact", range(3, 10))):
+        found = cohorts.cohort_delivery(read_history(spark, table), cohort, "c1", window)
+        assert sorted(r.the_date for r in found.collect()) == [f"2024-{m:02}-05" for m in months]
+        filters = found._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("PushedFilters")[0]
+        assert "2024-02" in filters and "2024-1" in filters
+
+
 def test_empty_cohort_never_clears_a_delivery(spark, table):
     append_partitions(result_rows(spark, [("a", "t1", "0", "x", "2024-01-01", "c9")]), table)
     history = result_rows(spark, [("a", "t1", "0", "x", "2024-01-01", "b1")])

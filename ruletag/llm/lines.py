@@ -3,8 +3,9 @@
 An exact set-similarity join on the five-word shingles of lines.  Shingles are
 ordered by rarity, so that two lines of enough similarity share one within a
 short prefix; length and position rule out most partners before their sets are
-compared.  A shingle counts as rare if it begins with a long word: any order
-that all lines share gives right results, and this one needs no counts.
+compared.  Rarity comes from counts over all lines, kept in a fixed number of
+slots: shingles that share a slot count as equally common, which any order that
+all lines share allows.
 
 Equal lines are settled first, so the join meets each text of a line once, and
 it asks only whether an earlier partner exists, so it never lists pairs.
@@ -12,12 +13,22 @@ it asks only whether an earlier partner exists, so it never lists pairs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from ruletag.llm.expressions import SPACES, bound, words_in
+from ruletag.llm.expressions import SPACES, bound
 from ruletag.llm.scratch import saved
+from ruletag.llm.tokens import Hasher, owners, text_blocks, units
+
+SHINGLE = 5
+#: Slots that count how common shingles are.
+SLOTS = 1 << 16
 
 PLACE = ("doc_id", "mark", "line_no")
 
@@ -27,30 +38,76 @@ def mark() -> Column:
     return F.xxhash64("text")
 
 
-def rarity_token(word: Column) -> Column:
-    """A hash of the word below a byte that is smaller for longer words."""
-    length = F.least(F.octet_length(word), F.lit(127)).cast("long")
-    return F.shiftleft(F.lit(127) - length, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+def line_tokens(lines: pa.Array, hasher: Hasher) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """First and end row of each block, the five-word shingles in it, and their lines; a shorter line is one shingle."""
+    for low, high, data, bounds in text_blocks(lines):
+        unit = units(hasher, data, bounds, words=True)
+        sums = hasher.sums(unit.values)
+        at, owner = owners(unit.bounds, SHINGLE)
+        short = np.flatnonzero(np.diff(unit.bounds) < SHINGLE)
+        found = hasher.windows(sums, SHINGLE)[at], hasher.spans(sums, unit.bounds[short], unit.bounds[short + 1])
+        yield low, high, np.concatenate(found), np.concatenate([owner, short])
+
+
+def commonness(lines: DataFrame) -> np.ndarray:
+    """How common the shingles of each slot are in all lines, as a power of two; its size never grows."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, total = Hasher(), np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for _, _, tokens, _ in line_tokens(batch.column("line"), hasher):
+                total += np.bincount((tokens % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], names=["slot", "n"])
+
+    counts = lines.select("line").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    powers = np.zeros(SLOTS, np.uint64)
+    powers[counts["slot"].to_numpy()] = np.log2(counts["n"].to_numpy()).astype(np.uint64)
+    return powers
 
 
-def tokens(line: Column) -> Column:
-    """The distinct five-word shingles of a line, rarest first; a shorter line is one shingle."""
+def ordered_tokens(lines: pa.Array, hasher: Hasher, common: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """First row of each block, the distinct shingles of its lines, rarest first, where each line's begin, and their lines."""
+    for low, high, tokens, owner in line_tokens(lines, hasher):
+        ranked = common[(tokens % np.uint64(SLOTS)).astype(np.int64)] << np.uint64(57) | tokens >> np.uint64(7)
+        order = np.lexsort((ranked, owner))
+        ranked, owner = ranked[order], owner[order]
+        new = np.ones(len(ranked), bool)
+        new[1:] = (ranked[1:] != ranked[:-1]) | (owner[1:] != owner[:-1])
+        ranked, owner = ranked[new].view(np.int64), owner[new]
+        yield low, ranked, np.searchsorted(owner, np.arange(high - low + 1)), owner
 
-    def part(values: Column, start: int, size: Column) -> Column:
-        return F.slice(values, start, F.greatest(size, F.lit(0)))
 
-    def both(a: Column, b: Column) -> Column:
-        return F.xxhash64(a, b)
+def prefixes(lines: DataFrame, similarity: float, common: np.ndarray) -> DataFrame:
+    """The rarest shingles of each line, one of which any line of enough similarity has among its own."""
 
-    def fives(words: Column) -> Column:
-        n = F.size(words)
-        pairs = F.zip_with(part(words, 1, n - 1), part(words, 2, n - 1), both)
-        fours = bound(pairs, lambda p: F.zip_with(part(p, 1, n - 4), part(p, 3, n - 4), both))
-        hashes = F.zip_with(fours, part(words, 5, n - 4), both)
-        ranked = F.zip_with(hashes, part(words, 1, n - 4), lambda h, w: w.bitwiseAND(F.lit(0x7F << 56)).bitwiseOR(F.shiftrightunsigned(h, 8)))
-        return F.when(n < 5, F.array(F.xxhash64(words))).otherwise(ranked)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        for batch in batches:
+            for low, tokens, first, owner in ordered_tokens(batch.column("line"), hasher, common):
+                n = np.diff(first)
+                at = np.arange(len(tokens)) - first[owner]
+                chosen = np.flatnonzero(at <= (n - np.ceil(n * similarity - 1e-9))[owner])
+                line = owner[chosen]
+                columns = [batch.column("same").take(pa.array(line + low)), *map(pa.array, (n[line].astype(np.int32), at[chosen].astype(np.int32), tokens[chosen]))]
+                yield pa.RecordBatch.from_arrays(columns, names=["same", "n", "at", "token"])
 
-    return F.sort_array(F.array_distinct(bound(F.transform(words_in(F.lower(line)), rarity_token), fives)))
+    return lines.select("same", "line").mapInArrow(cut, "same long, n int, at int, token long")
+
+
+def token_sets(lines: DataFrame, common: np.ndarray) -> DataFrame:
+    """same, place and all shingles of each line."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        for batch in batches:
+            for low, tokens, first, _ in ordered_tokens(batch.column("line"), hasher, common):
+                sets = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(tokens))
+                own = batch.slice(low, len(first) - 1)
+                yield pa.RecordBatch.from_arrays([own.column("same"), own.column("place"), sets], names=["same", "place", "tokens"])
+
+    placed = lines.select("same", F.struct(*PLACE).alias("place"), "line")
+    return placed.mapInArrow(cut, T.StructType([*placed.schema.fields[:2], T.StructField("tokens", T.ArrayType(T.LongType()))]))
 
 
 def may_match(similarity: float) -> Column:
@@ -71,19 +128,16 @@ def needed(similarity: float) -> Column:
 
 def later_matches(lines: DataFrame, similarity: float) -> DataFrame:
     """Places of those lines that have an earlier line of at least ``similarity``; ``same`` names a line."""
-
-    def prefix(found: Column) -> Column:
-        n = F.size(found)
-        first = F.slice(found, 1, (n - F.ceil(n * similarity - 1e-9) + 1).cast("int"))
-        return F.transform(first, lambda token, at: F.struct(n.alias("n"), at.alias("at"), token.alias("token")))
-
-    # The plain explode would first filter on the size of the prefix, and so compute the tokens twice.
-    narrow = lines.select("same", F.explode_outer(bound(tokens(F.col("line")), prefix)).alias("p")).select("same", "p.*")
+    common = commonness(lines)
+    # Shingles that stand in the same lines ask the same question; the rarest of them is enough.
+    holders = F.bit_xor("same").over(Window.partitionBy("token")).alias("holders")
+    held = prefixes(lines, similarity, common).select("*", holders).where("holders <> same")
+    first = held.groupBy("same", "n", "holders").agg(F.min(F.struct("token", "at")).alias("first"))
+    narrow = saved(first.select("same", "n", "first.*"))
     others = may_match(similarity) & (F.col("one.same") != F.col("other.same"))
     partnered = saved(narrow.alias("one").join(narrow.alias("other"), others, "left_semi"))
     whole = lines.join(partnered.select("same").distinct(), "same", "left_semi")
-    short = F.transform(tokens(F.col("line")), lambda t: (t % (1 << 31)).cast("int"))
-    rows = saved(partnered.join(whole.select("same", F.struct(*PLACE).alias("place"), short.alias("tokens")), "same"))
+    rows = saved(partnered.join(token_sets(whole, common), "same"))
     shared = F.size(F.array_intersect("one.tokens", "other.tokens")) >= needed(similarity)
     earlier = may_match(similarity) & (F.col("other.place") < F.col("one.place")) & shared
     return rows.alias("one").join(rows.alias("other"), earlier, "left_semi").select("place.*").distinct()
@@ -102,7 +156,7 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     """
     base = documents.drop("n_lines", "n_removed")
     split = base.select("doc_id", mark().alias("mark"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = split.withColumn("line", F.btrim("line", F.lit(SPACES))).where("line <> ''").withColumn("same", F.xxhash64(F.lower("line")))
+    worded = split.withColumn("line", F.lower(F.btrim("line", F.lit(SPACES)))).where("line <> ''").withColumn("same", F.xxhash64("line"))
     in_order = Window.partitionBy("same").orderBy(*PLACE)
     repeats = F.struct(*PLACE) > F.first(F.struct(*PLACE)).over(in_order)
     line = F.when(F.row_number().over(in_order) == 1, F.col("line"))

@@ -24,8 +24,6 @@ from ruletag.operators.classify import (
 )
 from ruletag.plans import inputs
 
-# Upper bound on a label code map collected into a literal map.
-
 
 def rules_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules in use in file order with position, veto and parent label.

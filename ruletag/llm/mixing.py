@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ruletag.llm.expressions import word_count
+from ruletag.llm.scratch import saved
 
 Cell = tuple[str, ...]
 ATTRIBUTES = ("source", "lang", "topic")
@@ -78,7 +79,7 @@ def mix(
     targets, powers = targets or {}, powers or {}
     base = documents.drop("topic", "n_tokens", "weight", "probability")
     counted = base.withColumn("topic", text_topic()).withColumn("n_tokens", F.greatest(word_count(F.col("text")), F.lit(1)))
-    sums = counted.groupBy(*ATTRIBUTES).agg(F.sum("n_tokens").alias("n"))
+    sums = saved(counted.groupBy(*ATTRIBUTES).agg(F.sum("n_tokens").alias("n")))
     groups = {}
     for name in ATTRIBUTES:
         value = F.coalesce(F.col(name).cast("string"), F.lit("(none)"))

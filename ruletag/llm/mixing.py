@@ -2,8 +2,8 @@
 
 Token counts per cell of the three attributes are raked by iterative
 proportional fitting: scaled to the targets of one attribute after the other
-until all hold.  A document is drawn with a probability in proportion to the
-weight of its cell.
+until all hold.  The weights are then scaled to a budget of tokens, and each
+document comes back as often as the weight of its cell says.
 """
 
 from __future__ import annotations
@@ -64,17 +64,29 @@ def tempered(tokens: dict[Cell, float], k: int, power: float) -> dict[str, float
     return {v: n**power for v, n in held.items()}
 
 
+def copied(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row as many times as ``times`` says."""
+    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), times.cast("int")))).drop("_copy")
+
+
 def mix(
-    documents: DataFrame, targets: dict[str, dict[str, float]] | None = None, powers: dict[str, float] | None = None, seed: int = 7
+    documents: DataFrame,
+    targets: dict[str, dict[str, float]] | None = None,
+    powers: dict[str, float] | None = None,
+    seed: int = 7,
+    budget: float | None = None,
 ) -> DataFrame:
     """Draw documents so that their tokens meet the target shares of source, lang and topic.
 
     ``targets`` has shares by attribute and value; an attribute without any gets
-    its present shares to the power in ``powers`` (0.7 unless given).  Returns
+    its present shares to the power in ``powers`` (0.7 unless given).  The sample
+    has about ``budget`` tokens, as many as ``documents`` unless given.  Returns
     the drawn rows with topic, n_tokens, weight and probability added (columns
-    of those names are replaced).  The heaviest cell is drawn whole.  The draw
-    depends on doc_id and seed alone, so equal rows are drawn together.  A null
-    attribute is a value of its own; texts without words count as one token.
+    of those names are replaced): the expected number of copies, and the chance
+    of at least one.  A document of weight 2.3 comes back as two or three equal
+    rows.  The draw depends on doc_id and seed alone, so equal rows are drawn
+    together.  A null attribute is a value of its own; texts without words count
+    as one token.
     """
     targets, powers = targets or {}, powers or {}
     base = documents.drop("topic", "n_tokens", "weight", "probability")
@@ -91,9 +103,11 @@ def mix(
     tokens = {tuple(r[:3]): float(r.n) for r in cells}
     wanted = [targets.get(a) or tempered(tokens, k, powers.get(a, 0.7)) for k, a in enumerate(ATTRIBUTES)]
     weights = rake(tokens, wanted)
-    top = max(weights.values(), default=1.0) or 1.0
+    held = sum(n * weights[cell] for cell, n in tokens.items())
+    scale = (sum(tokens.values()) if budget is None else budget) / held if held else 0.0
     table = documents.sparkSession.createDataFrame(
-        [(*cell, w, w / top) for cell, w in weights.items()], ", ".join(f"{g} string" for g in groups) + ", weight double, probability double"
+        [(*cell, w * scale) for cell, w in weights.items()], ", ".join(f"{g} string" for g in groups) + ", weight double"
     )
     drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 53)) / float(1 << 53)
-    return counted.withColumns(groups).join(F.broadcast(table), list(groups)).where(drawn < F.col("probability")).drop(*groups)
+    weighed = counted.withColumns(groups).join(F.broadcast(table), list(groups)).drop(*groups)
+    return copied(weighed.withColumn("probability", F.least("weight", F.lit(1.0))), F.floor("weight") + (drawn < F.col("weight") % 1).cast("long"))

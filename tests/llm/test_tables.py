@@ -83,6 +83,21 @@ def test_mix_draws_by_weight(spark):
     assert mix(table.limit(0)).collect() == []
 
 
+def test_mix_keeps_its_budget_beside_a_rare_source(spark):
+    """One source of 40 short documents beside 40,000 others."""
+    table = spark.range(40_040).select(
+        F.col("id").alias("doc_id"),
+        F.lit("five words in this text").alias("text"),
+        F.when(F.col("id") < 40, "rare").otherwise(F.concat(F.lit("s"), F.col("id") % 4)).alias("source"),
+        F.lit("en").alias("lang"),
+    )
+    for budget in (None, 50_000):
+        count = {r.source: r.n for r in mix(table, powers={"source": 0.5}, budget=budget).groupBy("source").agg(F.sum("n_tokens").alias("n")).collect()}
+        wanted = budget or 5 * 40_040
+        assert abs(sum(count.values()) / wanted - 1) < 0.03
+        assert abs(count["rare"] / wanted - 40**0.5 / (40**0.5 + 4 * 10_000**0.5)) < 0.005
+
+
 def test_tempered_shares():
     assert tempered({("a",): 100.0, ("b",): 25.0}, 0, 0.5) == {"a": 10.0, "b": 5.0} and ATTRIBUTES[0] == "source"
 

@@ -8,18 +8,14 @@ document comes back as often as the weight of its cell says.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ruletag.llm.expressions import word_count
 from ruletag.llm.scratch import saved
 
-Cell = tuple[str, ...]
 ATTRIBUTES = ("source", "lang", "topic")
-#: Values of one attribute with a target of their own, those with most tokens; the others share one.
-GROUPS = 500
+#: Stands for all values that given targets don't name.
 REST = "(other)"
 
 
@@ -33,35 +29,41 @@ def text_topic() -> Column:
     )
 
 
-def rake(tokens: dict[Cell, float], targets: list[dict[str, float]], rounds: int = 200, close: float = 1e-6) -> dict[Cell, float]:
-    """A weight for each cell, so that weighted tokens have the target share of every value.
+def rake(cells: DataFrame, shares: dict[str, DataFrame], rounds: int = 200, close: float = 1e-6) -> DataFrame:
+    """``cells`` with a weight each, so that weighted tokens have the target share of every value.
 
-    Targets of values without tokens are spread over the others.  Where the
-    targets contradict each other, the last attribute's hold.
+    ``cells`` has a row for each combination of values, with its tokens in n;
+    ``shares`` has a table of value and share for each attribute.  Targets of
+    values without tokens are spread over the others.  Where the targets
+    contradict each other, the last attribute's hold.
     """
-    weights = dict.fromkeys(tokens, 1.0)
-    for _ in range(rounds):
-        worst = 0.0
-        for k, target in enumerate(targets):
-            held: dict[str, float] = defaultdict(float)
-            for cell, n in tokens.items():
-                held[cell[k]] += n * weights[cell]
-            total, wanted = sum(held.values()), sum(target.get(v, 0.0) for v in held)
-            scale = {v: target.get(v, 0.0) / wanted * total / n if n and wanted else 1.0 for v, n in held.items()}
-            worst = max([worst, *(abs(s - 1) for s in scale.values())])
-            for cell in weights:
-                weights[cell] *= scale[cell[k]]
-        if worst < close:
+    state, bound = cells.withColumn("weight", F.lit(1.0)), []
+    for name, table in shares.items():
+        present = table.join(cells.select(name).distinct(), name, "left_semi")
+        total = present.agg(F.sum("share")).first()[0]
+        if total:
+            bound.append(f"{name}_share")
+            state = state.join(present.select(name, (F.col("share") / total).alias(bound[-1])), name, "left").fillna(0.0, bound[-1:])
+    state = saved(state)
+    tokens = F.col("n") * F.col("weight")
+    for _ in range(rounds if bound else 0):
+        state = state.withColumn("before", F.col("weight"))
+        for share in bound:
+            name = share.removesuffix("_share")
+            held = state.groupBy(name).agg(F.sum(tokens).alias("held"))
+            scaled = F.when(F.col("held") > 0, F.col("weight") * F.col(share) / F.col("held")).otherwise(F.col("weight"))
+            moved = Observation()
+            # What a cell gained or lost, against the least share that it counts for.
+            change = F.try_divide(F.abs(tokens - F.col("n") * F.col("before")), F.array_min(F.array(*bound)))
+            state = saved(state.join(held, name).withColumn("weight", scaled).drop("held").observe(moved, F.max(change).alias("most")))
+        if (moved.get["most"] or 0.0) < close:
             break
-    return weights
+    return state.select(*cells.columns, "weight")
 
 
-def tempered(tokens: dict[Cell, float], k: int, power: float) -> dict[str, float]:
+def tempered(cells: DataFrame, name: str, power: float) -> DataFrame:
     """Target shares that follow token counts to the given power: below 1, small values gain."""
-    held: dict[str, float] = defaultdict(float)
-    for cell, n in tokens.items():
-        held[cell[k]] += n
-    return {v: n**power for v, n in held.items()}
+    return cells.groupBy(name).agg(F.pow(F.sum("n"), F.lit(power)).alias("share"))
 
 
 def copied(rows: DataFrame, times: Column) -> DataFrame:
@@ -91,23 +93,20 @@ def mix(
     targets, powers = targets or {}, powers or {}
     base = documents.drop("topic", "n_tokens", "weight", "probability")
     counted = base.withColumn("topic", text_topic()).withColumn("n_tokens", F.greatest(word_count(F.col("text")), F.lit(1)))
-    sums = saved(counted.groupBy(*ATTRIBUTES).agg(F.sum("n_tokens").alias("n")))
     groups = {}
     for name in ATTRIBUTES:
         value = F.coalesce(F.col(name).cast("string"), F.lit("(none)"))
-        own = set(targets.get(name, ())) or {
-            r.value for r in sums.groupBy(value.alias("value")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "value").limit(GROUPS).collect()
-        }
-        groups[f"_{name}"] = F.when(value.isin(*own), value).otherwise(REST) if own else F.lit(REST)
-    cells = sums.select(*[c.alias(n) for n, c in groups.items()], "n").groupBy(*groups).agg(F.sum("n").alias("n")).collect()
-    tokens = {tuple(r[:3]): float(r.n) for r in cells}
-    wanted = [targets.get(a) or tempered(tokens, k, powers.get(a, 0.7)) for k, a in enumerate(ATTRIBUTES)]
-    weights = rake(tokens, wanted)
-    held = sum(n * weights[cell] for cell, n in tokens.items())
-    scale = (sum(tokens.values()) if budget is None else budget) / held if held else 0.0
-    table = documents.sparkSession.createDataFrame(
-        [(*cell, w * scale) for cell, w in weights.items()], ", ".join(f"{g} string" for g in groups) + ", weight double"
-    )
+        groups[f"_{name}"] = F.when(value.isin(*targets[name]), value).otherwise(REST) if targets.get(name) else value
+    cells = saved(counted.groupBy(*[c.alias(g) for g, c in groups.items()]).agg(F.sum("n_tokens").alias("n")))
+    make = documents.sparkSession.createDataFrame
+    shares = {
+        g: make([(v, float(s)) for v, s in targets[a].items()], f"{g} string, share double") if targets.get(a) else tempered(cells, g, powers.get(a, 0.7))
+        for a, g in zip(ATTRIBUTES, groups)
+    }
+    weights = rake(cells, shares)
+    total, held = weights.agg(F.sum("n"), F.sum(F.col("n") * F.col("weight"))).first()
+    scale = (total if budget is None else budget) / held if held else 0.0
+    table = weights.select(*groups, (F.col("weight") * scale).alias("weight"))
     drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 53)) / float(1 << 53)
-    weighed = counted.withColumns(groups).join(F.broadcast(table), list(groups)).drop(*groups)
+    weighed = counted.withColumns(groups).join(table, list(groups)).drop(*groups)
     return copied(weighed.withColumn("probability", F.least("weight", F.lit(1.0))), F.floor("weight") + (drawn < F.col("weight") % 1).cast("long"))

@@ -55,11 +55,13 @@ def test_lines_of_repeated_rows(spark):
     assert sorted((r.doc_id or 0, r.text) for r in got) == [(0, "same line"), (1, ""), (1, ""), (2, "other")]
 
 
-def test_raking_meets_targets():
+def test_raking_meets_targets(spark):
     rng = random.Random(7)
     tokens = {(s, x): rng.uniform(1, 100) for s in "abcd" for x in "xyz"}
     targets = [{"a": 1, "b": 1, "c": 1, "d": 1}, {"x": 0.5, "y": 0.3, "z": 0.2}]
-    weights = rake(tokens, targets)
+    cells = spark.createDataFrame([(*c, n) for c, n in tokens.items()], "s string, x string, n double")
+    shares = {k: spark.createDataFrame([(v, float(w)) for v, w in t.items()], f"{k} string, share double") for k, t in zip("sx", targets)}
+    weights = {(r.s, r.x): r.weight for r in rake(cells, shares).collect()}
     total = sum(tokens[c] * weights[c] for c in tokens)
     for k, target in enumerate(targets):
         for value, share in target.items():
@@ -98,8 +100,24 @@ def test_mix_keeps_its_budget_beside_a_rare_source(spark):
         assert abs(count["rare"] / wanted - 40**0.5 / (40**0.5 + 4 * 10_000**0.5)) < 0.005
 
 
-def test_tempered_shares():
-    assert tempered({("a",): 100.0, ("b",): 25.0}, 0, 0.5) == {"a": 10.0, "b": 5.0} and ATTRIBUTES[0] == "source"
+def test_mix_gives_each_of_many_sources_its_share(spark):
+    """600 sources of 100 documents and 1,400 of one."""
+    table = spark.range(61_400).select(
+        F.col("id").alias("doc_id"),
+        F.lit("five words in this text").alias("text"),
+        F.when(F.col("id") < 60_000, F.concat(F.lit("large"), F.col("id") % 600)).otherwise(F.concat(F.lit("small"), "id")).alias("source"),
+        F.lit("en").alias("lang"),
+    )
+    drawn = mix(table, powers={"source": 0.5}).groupBy(F.col("source").startswith("small").alias("small")).agg(F.sum("n_tokens").alias("n"))
+    count = {r.small: r.n for r in drawn.collect()}
+    assert abs(count[True] / sum(count.values()) - 1_400 / (1_400 + 600 * 10)) < 0.01
+    named = mix(table, targets={"source": {"large1": 1.0, "absent": 1.0}}, budget=5_000)
+    assert {r.source for r in named.select("source").distinct().collect()} == {"large1"}
+
+
+def test_tempered_shares(spark):
+    cells = spark.createDataFrame([("a", 100.0), ("b", 25.0)], "source string, n double")
+    assert {r.source: r.share for r in tempered(cells, "source", 0.5).collect()} == {"a": 10.0, "b": 5.0} and ATTRIBUTES[0] == "source"
 
 
 def test_archives_round_trip(spark, tmp_path):

@@ -1,8 +1,9 @@
 """Finding benchmark items in documents, also with other numbers, names and units.
 
 Words become templates: a number, a name or a unit is replaced by a placeholder
-of its type.  Windows of five such words are joined by hash.  A match counts
-where the replaced words agree: each filler of the item stands for one filler
+of its type.  Windows of five such words are joined by hash.  A name shows only
+by its capital, so each window is also joined with its names as plain,
+lower-cased words, and a match by either form counts.  A match counts where the replaced words agree: each filler of the item stands for one filler
 of the document throughout, and the other way round.
 """
 
@@ -31,8 +32,19 @@ UNITS = (
 FILTER_BITS = 1 << 20
 
 
+def own_words(kind: np.ndarray) -> np.ndarray:
+    """How many words of each window aren't replaced."""
+    own = np.concatenate(([0], np.cumsum(kind == 0)))
+    return own[WINDOW:] - own[:-WINDOW]
+
+
 def windows(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """Template windows: key, template, at (first word), fillers (null for a word that isn't replaced)."""
+    """Template windows: key, template, at (first word), general, fillers (null for a word that isn't replaced).
+
+    Each place has up to two rows: with names replaced, and without.  Where too
+    few words are left, none is replaced.  ``general`` places have enough words
+    beside names, numbers and units.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -44,30 +56,34 @@ def windows(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> Dat
                 words, first, number, name = plain_words(hasher, data, bounds)
                 unit = units[np.minimum(np.searchsorted(units, words), len(units) - 1)] == words
                 kind = np.where(number, 1, np.where(unit, 2, np.where(name, 3, 0)))
-                templates = hasher.windows(hasher.sums(np.where(kind > 0, kind.astype(np.uint64), words)), WINDOW)
-                at, text = owners(first, WINDOW)
-                own = np.concatenate(([0], np.cumsum(kind == 0)))
-                chosen = own[at + WINDOW] - own[at] >= LEAST_WORDS
-                if wanted is not None:
-                    chosen &= wanted[(templates[at] % np.uint64(FILTER_BITS)).astype(np.int64)]
-                at, text = at[chosen], text[chosen]
-                spots = (at[:, None] + np.arange(WINDOW)).ravel()
-                fillers = pa.array(words[spots].view(np.int64), mask=kind[spots] == 0)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(key).take(pa.array(text + low)),
-                        pa.array(templates[at].view(np.int64)),
-                        pa.array((at - first[text]).astype(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * WINDOW), fillers),
-                    ],
-                    names=[key, "template", "at", "fillers"],
-                )
+                places, text = owners(first, WINDOW)
+                cased = np.where(kind == 3, 0, kind)
+                general, enough = (own_words(k)[places] >= LEAST_WORDS for k in (kind, cased))
+                named = own_words(kind)[places] < own_words(cased)[places]
+                for form, chosen in ((kind, general), (cased, enough & named), (np.zeros_like(kind), ~enough)):
+                    templates = hasher.windows(hasher.sums(np.where(form > 0, form.astype(np.uint64), words)), WINDOW)
+                    if wanted is not None:
+                        chosen = chosen & wanted[(templates[places] % np.uint64(FILTER_BITS)).astype(np.int64)]
+                    at, owner = places[chosen], text[chosen]
+                    spots = (at[:, None] + np.arange(WINDOW)).ravel()
+                    fillers = pa.array(words[spots].view(np.int64), mask=form[spots] == 0)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch.column(key).take(pa.array(owner + low)),
+                            pa.array(templates[at].view(np.int64)),
+                            pa.array((at - first[owner]).astype(np.int64)),
+                            pa.array(general[chosen]),
+                            pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * WINDOW), fillers),
+                        ],
+                        names=[key, "template", "at", "general", "fillers"],
+                    )
 
     schema = T.StructType(
         [
             T.StructField(key, texts.schema[key].dataType),
             T.StructField("template", T.LongType()),
             T.StructField("at", T.LongType()),
+            T.StructField("general", T.BooleanType()),
             T.StructField("fillers", T.ArrayType(T.LongType())),
         ]
     )
@@ -78,22 +94,25 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, share: float =
     """Documents that hold at least ``share`` of a benchmark item's template windows with agreeing fillers.
 
     ``benchmark`` has item_id and text.  Returns doc_id, item_id and share, one
-    row for each pair.  Case and ASCII punctuation don't matter.  Items under
-    five words, or made of placeholders alone, match nothing, as do null and
-    empty texts and rows without doc_id or item_id.  Repeated rows change
+    row for each pair.  The share is that of all windows, or of those with enough
+    words beside names, numbers and units, whichever is greater.  Case and ASCII
+    punctuation don't matter.  Items under five words match nothing, as do null
+    and empty texts and rows without doc_id or item_id.  Repeated rows change
     nothing.  Other columns are ignored.
     """
     items = windows(benchmark.where("item_id is not null"), "item_id").dropDuplicates(["item_id", "template", "at"])
     slots = items.select(F.expr(f"int(pmod(template, {FILTER_BITS}))").alias("bit")).distinct().toArrow()["bit"]
     wanted = np.zeros(FILTER_BITS, bool)
     wanted[slots.to_numpy()] = True
-    sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("n"))
+    count = lambda name: [F.countDistinct("at").alias(name), F.countDistinct(F.when(F.col("general"), F.col("at"))).alias(f"{name}_general")]
+    sizes = items.groupBy("item_id").agg(*count("n"))
     ours = items.withColumnsRenamed({"at": "item_at", "fillers": "item_fillers"})
-    found = windows(documents.where("doc_id is not null"), "doc_id", wanted).join(ours, "template")
+    found = windows(documents.where("doc_id is not null"), "doc_id", wanted).drop("general").join(ours, "template")
     pairs = F.arrays_zip("item_fillers", "fillers")
     lined = found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
+        F.collect_set(F.struct(F.col("item_at").alias("at"), "general")).alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
     )
     agree = (F.size("pairs") == F.size(F.array_distinct("pairs.item_fillers"))) & (F.size("pairs") == F.size(F.array_distinct("pairs.fillers")))
-    held = lined.where(agree).groupBy("doc_id", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("held"))
-    return held.join(sizes, "item_id").select("doc_id", "item_id", (F.col("held") / F.col("n")).alias("share")).where(F.col("share") >= share)
+    held = lined.where(agree).select("doc_id", "item_id", F.inline("places")).groupBy("doc_id", "item_id").agg(*count("held"))
+    found_share = F.greatest(F.col("held") / F.col("n"), F.try_divide("held_general", "n_general"))
+    return held.join(sizes, "item_id").select("doc_id", "item_id", found_share.alias("share")).where(F.col("share") >= share)

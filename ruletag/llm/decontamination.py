@@ -3,8 +3,9 @@
 Words become templates: a number, a name or a unit is replaced by a placeholder
 of its type.  Windows of five such words are joined by hash.  A name shows only
 by its capital, so each window is also joined with its names as plain,
-lower-cased words, and a match by either form counts.  A match counts where the replaced words agree: each filler of the item stands for one filler
-of the document throughout, and the other way round.
+lower-cased words, and a match by either form counts.  A word of the item may
+stand for itself or for one other word of the document; where it was replaced by
+several, the windows with those replacements are left out.
 """
 
 from __future__ import annotations
@@ -108,11 +109,13 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, share: float =
     sizes = items.groupBy("item_id").agg(*count("n"))
     ours = items.withColumnsRenamed({"at": "item_at", "fillers": "item_fillers"})
     found = windows(documents.where("doc_id is not null"), "doc_id", wanted).drop("general").join(ours, "template")
-    pairs = F.arrays_zip("item_fillers", "fillers")
+    swaps = F.filter(F.arrays_zip("item_fillers", "fillers"), lambda p: p["item_fillers"] != p["fillers"])
     lined = found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set(F.struct(F.col("item_at").alias("at"), "general")).alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
+        F.collect_set(F.struct(F.col("item_at").alias("at"), "general", swaps.alias("swaps"))).alias("places")
     )
-    agree = (F.size("pairs") == F.size(F.array_distinct("pairs.item_fillers"))) & (F.size("pairs") == F.size(F.array_distinct("pairs.fillers")))
-    held = lined.where(agree).select("doc_id", "item_id", F.inline("places")).groupBy("doc_id", "item_id").agg(*count("held"))
+    replaced = lined.withColumn("replaced", F.array_distinct(F.flatten("places.swaps"))["item_fillers"])
+    unsure = replaced.withColumn("unsure", F.filter("replaced", lambda x: F.size(F.filter("replaced", lambda y: y == x)) > 1))
+    agreeing = unsure.select("doc_id", "item_id", "unsure", F.inline("places")).where(~F.arrays_overlap(F.col("swaps")["item_fillers"], "unsure"))
+    held = agreeing.groupBy("doc_id", "item_id").agg(*count("held"))
     found_share = F.greatest(F.col("held") / F.col("n"), F.try_divide("held_general", "n_general"))
     return held.join(sizes, "item_id").select("doc_id", "item_id", found_share.alias("share")).where(F.col("share") >= share)

@@ -5,12 +5,14 @@ hashes over its five-word shingles; a notice is retrieved where one of them
 agrees.  A window that holds 80 % of a notice of its size has a Jaccard
 similarity of two thirds at least, so it is retrieved with a probability of
 1 - (1/3)^8 = 0.9998.  The notice's shingles near that window are then counted
-exactly.
+exactly.  A notice under five words is one shingle of its own length, looked up
+as it is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,14 @@ from ruletag.llm.tokens import Hasher, mixed, owners, plain_words, text_blocks
 SHINGLE = 5
 HASHES = 8
 FILTER_BITS = 1 << 16
-#: Common notices, as licences and their guides word them.
+#: Whole licences, so that one without its opening is found too.  A file is named by licence and, after "_", version.
+TEXTS = tuple(
+    (file.name.removesuffix(".txt").partition("_")[0], file.read_text(encoding="utf-8"))
+    for file in sorted(files("ruletag.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name)
+)
+#: Common notices, as licences and their guides word them, and whole licences.
 NOTICES = (
+    ("All rights reserved", "All rights reserved."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
@@ -40,6 +48,8 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    *TEXTS,
 )
 
 
@@ -58,8 +68,8 @@ def scan_licences(documents: DataFrame, notices: tuple[tuple[str, str], ...] = N
     """Notices in documents: doc_id, licence, containment, first_word, the best match for each licence.
 
     ``containment`` is the least share of a notice's five-word shingles that
-    must stand near each other.  Case and ASCII punctuation don't matter; a
-    notice under five words matches nothing.  Null and empty texts have no
+    must stand near each other; a notice under five words must be there whole.
+    Case and ASCII punctuation don't matter.  Null and empty texts have no
     rows.  Repeated rows are scanned each; columns beside doc_id and text are
     ignored.
     """
@@ -67,33 +77,39 @@ def scan_licences(documents: DataFrame, notices: tuple[tuple[str, str], ...] = N
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
 
-        def shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def word_sums(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             words, first, _, _ = plain_words(hasher, data, bounds)
-            return hasher.windows(hasher.sums(words), SHINGLE), first
+            return hasher.sums(words), first
 
-        held = []
+        held, short = [], []
         for licence, notice in notices:
             data = np.frombuffer(notice.encode(), np.uint8)
-            own = np.unique(shingles(data, np.array([0, len(data)]))[0])
+            sums, _ = word_sums(data, np.array([0, len(data)]))
+            own = hasher.windows(sums, SHINGLE)
             if len(own):
-                held.append((licence, own, 1 << int(np.log2(len(own))), data))
+                held.append((licence, np.unique(own), 1 << int(np.log2(len(np.unique(own)))), own))
+            elif len(sums) > 1:
+                short.append((licence, len(sums) - 1, hasher.windows(sums, len(sums) - 1)[0]))
         sizes = sorted({size for _, _, size, _ in held})
         bands: dict[tuple[int, int, int], set[int]] = {}
-        filters = np.zeros((HASHES, max(sizes, default=1) + 1, FILTER_BITS), bool)
-        for i, (_, _, fits, data) in enumerate(held):
-            for k, size, low in minimum_hashes(shingles(data, np.array([0, len(data)]))[0], [fits]):
+        filters = {(k, size): np.zeros(FILTER_BITS, bool) for k in range(HASHES) for size in sizes}
+        for i, (_, _, fits, ordered) in enumerate(held):
+            for k, size, low in minimum_hashes(ordered, [fits]):
                 for value in low.tolist():
                     bands.setdefault((k, size, value), set()).add(i)
-                    filters[k, size, value % FILTER_BITS] = True
+                    filters[k, size][value % FILTER_BITS] = True
 
         for batch in batches:
             for row, _, data, bounds in text_blocks(batch.column("text")):
-                found, first = shingles(data, bounds)
+                sums, first = word_sums(data, bounds)
                 whole, owner = owners(first, SHINGLE)
+                # Texts too short for a share of a notice need no window of its size; the last text gets room for a window.
+                fitting = [s for s in sizes if s * containment <= np.diff(first).max()]
+                found = np.append(hasher.windows(sums, SHINGLE), np.zeros(max(fitting, default=0), np.uint64))
                 text = np.full(len(found), -1)
                 text[whole] = owner
                 near: set[tuple[int, int, int]] = set()
-                for k, size, low in minimum_hashes(found, [s for s in sizes if s <= len(found)]):
+                for k, size, low in minimum_hashes(found, fitting):
                     for at in np.flatnonzero(filters[k, size][(low % np.uint64(FILTER_BITS)).astype(np.int64)]):
                         for i in bands.get((k, size, int(low[at])), ()):
                             near.add((i, int(text[at]), int(at) // size * size))
@@ -106,6 +122,11 @@ def scan_licences(documents: DataFrame, notices: tuple[tuple[str, str], ...] = N
                     if doc >= 0 and share >= containment:
                         place = int(there[0] - first[doc])
                         best[doc, licence] = max(best.get((doc, licence), (0.0, 0)), (share, -place))
+                for licence, size, value in short:
+                    inside, owner = owners(first, size)
+                    there = hasher.windows(sums, size)[inside] == value
+                    for doc, at in zip(owner[there].tolist(), inside[there].tolist()):
+                        best[doc, licence] = max(best.get((doc, licence), (0.0, 0)), (1.0, int(first[doc]) - at))
                 if best:
                     docs, names = zip(*best)
                     shares, places = zip(*best.values())

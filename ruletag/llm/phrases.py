@@ -9,7 +9,7 @@ stream through them.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -31,15 +31,17 @@ def phrases(words: list[str], size: int) -> list[str]:
     return [" ".join(words[i : i + size]) for i in range(len(words) - size + 1)]
 
 
-def occurrences(rows: list[tuple], size: int) -> Iterator[tuple]:
-    """Doc_id and place of each phrase that an earlier row's document holds."""
-    first: dict[str, object] = {}
-    for _, doc_id, _, text in rows:
+def occurrences(rows: list[tuple], size: int, first: dict[str, tuple]) -> Iterator[tuple]:
+    """Doc_id and place of each phrase that an earlier document holds.
+
+    ``first`` has the shard and least doc_id of phrases in rows before these, and gains those in these.
+    """
+    for shard, doc_id, _, text in rows:
         for phrase in phrases(text.split(" "), size):
-            if phrase not in first or doc_id < first[phrase]:
-                first[phrase] = doc_id
+            if phrase not in first or doc_id < first[phrase][1]:
+                first[phrase] = shard, doc_id
     automaton = ahocorasick.Automaton()
-    for phrase, doc_id in first.items():
+    for phrase, (_, doc_id) in first.items():
         automaton.add_word(f" {phrase} ", doc_id)
     automaton.make_automaton()
     for _, doc_id, place, text in rows:
@@ -48,6 +50,25 @@ def occurrences(rows: list[tuple], size: int) -> Iterator[tuple]:
                 yield doc_id, place + text.count(" ", 0, end - 1) - size + 1
 
 
+def streamed(rows: Iterable[tuple], size: int, most: int = SHARD_CHARACTERS) -> Iterator[list[tuple]]:
+    """Occurrences in rows of any number, sorted by shard and doc_id, with about ``most`` characters held at a time.
+
+    A phrase comes first under its least doc_id, so that is all later pieces of its shard need.
+    """
+    first: dict[str, tuple] = {}
+    piece: list[tuple] = []
+    characters = 0
+    for row in rows:
+        if characters > most:
+            yield list(occurrences(piece, size, first))
+            first = {phrase: holder for phrase, holder in first.items() if holder[0] == row[0]}
+            piece, characters = [], 0
+        piece.append(row)
+        characters += len(row[3])
+    if piece:
+        yield list(occurrences(piece, size, first))
+
+
 def locate_phrases(placed: DataFrame, size: int) -> DataFrame:
     """The phrases at the given places that an earlier document holds."""
 
@@ -70,27 +91,16 @@ def locate_phrases(placed: DataFrame, size: int) -> DataFrame:
                     yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows])
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
-        characters = 0
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if characters > SHARD_CHARACTERS and row[0] != rows[-1][0]:
-                    yield from found(rows)
-                    rows, characters = [], 0
-                rows.append(row)
-                characters += len(row[3])
-        yield from found(rows)
-
-    def found(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-        hits = list(occurrences(rows, size)) if rows else []
-        if hits:
-            ids, places = zip(*hits)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(places)], names=["doc_id", "place"])
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for hits in streamed(rows, size):
+            if hits:
+                ids, places = zip(*hits)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(places)], names=["doc_id", "place"])
 
     key = T.StructField("doc_id", placed.schema["doc_id"].dataType)
     place = T.StructField("place", T.LongType())
     schema = T.StructType([T.StructField("shard", T.LongType()), key, place, T.StructField("text", T.StringType())])
-    shards = placed.mapInArrow(cut, schema).repartition("shard").sortWithinPartitions("shard")
+    shards = placed.mapInArrow(cut, schema).repartition("shard").sortWithinPartitions("shard", "doc_id")
     return shards.mapInArrow(locate, T.StructType([key, place])).withColumn("run", F.lit(1))
 
 

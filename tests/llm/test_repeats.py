@@ -3,7 +3,7 @@
 import hashlib
 import random
 
-from ruletag.llm.phrases import remove_repeated_phrases
+from ruletag.llm.phrases import remove_repeated_phrases, streamed
 from ruletag.llm.substrings import remove_repeated_substrings
 
 
@@ -67,3 +67,20 @@ def test_keys_that_repeat_or_lack(spark):
     got = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in remove_repeated_phrases(table).collect())
     assert got == [(0, 30, 0), (1, 1, 0), (1, 30, 0), (2, 30, 30), (2, 30, 30)]
     assert remove_repeated_substrings(table.limit(0)).collect() == []
+
+
+def test_crowded_phrase_is_streamed():
+    """One phrase in 5,000 documents between phrases of other shards."""
+    read = []
+
+    def rows():
+        for shard, text, n in ((1, "a b c", 1), (2, "c d e", 5_000), (3, "e f g", 2)):
+            for doc_id in range(n):
+                read.append(doc_id)
+                yield shard, doc_id, 4, text
+
+    pieces = streamed(rows(), 3, most=500)
+    found = next(pieces)
+    assert len(read) < 200
+    found += [hit for piece in pieces for hit in piece]
+    assert found == [(doc_id, 4) for doc_id in range(1, 5_000)] + [(1, 4)]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ruletag.llm.alignment import aligned_tokens, with_link_counts
 from ruletag.llm.decontamination import benchmark_matches
 from ruletag.llm.licences import scan_licences
 from ruletag.llm.lines import remove_repeated_lines
@@ -80,3 +82,15 @@ def warc_captures(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/archives-{uuid.uuid4().hex}"
     write_archives(table(spark, folder, "pages"), path)
     return captured_pages(read_records(spark, path, payloads=False))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers align in each document, and how common their links are.
+
+    The folder of the vocabulary files comes from TOKENIZER_DIR.
+    """
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = aligned_tokens(table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = with_link_counts(aligned.withColumn("groups_sha256", digest).withColumn("n_links", F.size("links").cast("long")).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

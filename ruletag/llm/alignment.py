@@ -16,7 +16,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -108,9 +107,12 @@ def byte_ends(tokens: ByteTokens | PieceTokens, text: str, data: bytes, starts:
     return np.array(ids, np.int64), ends
 
 
-@cache
-def marked_ids(count: int) -> list[str]:
-    return [f"{i}{mark}" for i in range(count) for mark in ",|;"]
+class Tokenizers:
+    """Both tokenizers, and every id as text before each of the marks that may follow it."""
+
+    def __init__(self, a: bytes, b: bytes):
+        self.a, self.b = ByteTokens(a), PieceTokens(b)
+        self.marked = [f"{i}{mark}" for i in range(max(len(self.a.decoded), len(self.b.decoded))) for mark in ",|;"]
 
 
 @dataclass
@@ -124,19 +126,16 @@ class Pieces:
     first: np.ndarray
 
 
-def align(a: ByteTokens, b: PieceTokens, marked: list[str], data: bytes, bounds: np.ndarray) -> list[tuple[int, int, str | None, np.ndarray]]:
-    """For each piece of a text, cut at ``bounds``: its number of tokens of each kind, its groups and links.
-
-    ``marked``: every id followed by each of the marks, from ``marked_ids``.
-    """
+def align(both: Tokenizers, data: bytes, bounds: np.ndarray) -> list[tuple[int, int, str | None, np.ndarray]]:
+    """For each piece of a text, cut at ``bounds``: its number of tokens of each kind, its groups and links."""
     text = data.decode()
     starts = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))
-    both = [byte_ends(x, text, data, starts) for x in (a, b)]
-    if None in both:
+    found = [byte_ends(x, text, data, starts) for x in (both.a, both.b)]
+    if None in found:
         if len(bounds) == 2:
             return [(0, 0, None, np.empty(0, np.int64))]
-        return [x for low, high in zip(bounds, bounds[1:]) for x in align(a, b, marked, data[low:high], np.array([0, high - low]))]
-    (a_ids, a_ends), (b_ids, b_ends) = both
+        return [x for low, high in zip(bounds, bounds[1:]) for x in align(both, data[low:high], np.array([0, high - low]))]
+    (a_ids, a_ends), (b_ids, b_ends) = found
     cuts, a_at, b_at = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
     links = a_ids[a_at] << 32 | b_ids[b_at]
     group = np.concatenate([np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)])
@@ -145,7 +144,7 @@ def align(a: ByteTokens, b: PieceTokens, marked: list[str], data: bytes, bounds:
     group, side = group[order], side[order]
     # After a token comes a comma, or what closes its side or group.
     mark = np.where(np.append(group[1:] != group[:-1], True), 2, np.append(side[1:] != side[:-1], False))
-    words = [marked[i] for i in (np.concatenate([a_ids, b_ids])[order] * 3 + mark).tolist()]
+    words = [both.marked[i] for i in (np.concatenate([a_ids, b_ids])[order] * 3 + mark).tolist()]
     n_a, n_b, n_links = (np.searchsorted(e, bounds, "right") for e in (a_ends, b_ends, cuts))
     return [
         (a1 - a0, b1 - b0, "".join(words[a0 + b0 : a1 + b1])[:-1], links[g0:g1])
@@ -164,9 +163,9 @@ def piece_hashes(hasher: Hasher, data: np.ndarray, cuts: np.ndarray) -> np.ndarr
     return np.concatenate(out)
 
 
-def distinct_pieces(a: ByteTokens, b: PieceTokens, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Pieces:
+def distinct_pieces(both: Tokenizers, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Pieces:
     """Align each piece ``[start, end)`` of ``data``; those with clean edges share calls."""
-    raw, marked = data.tobytes(), marked_ids(max(len(a.decoded), len(b.decoded)))
+    raw = data.tobytes()
     clean = PRINTING[data[np.minimum(starts + 1, ends - 1)]] & (data[ends - 1] != SPACE)
     order = np.argsort(~clean, kind="stable")
     sizes = (ends - starts)[order]
@@ -175,21 +174,21 @@ def distinct_pieces(a: ByteTokens, b: PieceTokens, data: np.ndarray, starts: np.
     for own in np.split(np.arange(len(order)), np.flatnonzero(np.diff(call)) + 1):
         if len(own):
             text = b"".join([raw[starts[i] : ends[i]] for i in order[own]])
-            found += align(a, b, marked, text, np.concatenate(([0], np.cumsum(sizes[own]))))
+            found += align(both, text, np.concatenate(([0], np.cumsum(sizes[own]))))
     back = np.argsort(order)
     n_a, n_b, groups, links = zip(*[found[i] for i in back])
     first = np.concatenate(([0], np.cumsum([len(x) for x in links])))
     return Pieces(np.array(n_a), np.array(n_b), list(groups), np.concatenate(links), first)
 
 
-def aligned_batch(a: ByteTokens, b: PieceTokens, hasher: Hasher, data: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+def aligned_batch(both: Tokenizers, hasher: Hasher, data: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
     """n_a, n_b, n_groups, groups and links of the texts of a block, each of which begins with a space."""
     cut = np.zeros(len(data) + 1, bool)
     cut[1 : len(data) - 1] = (data[1:-1] == SPACE) & (data[:-2] != SPACE) & PRINTING[data[2:]]
     cut[bounds] = True
     cuts = np.flatnonzero(cut)
     _, at, piece = np.unique(piece_hashes(hasher, data, cuts), return_index=True, return_inverse=True)
-    known = distinct_pieces(a, b, data, cuts[at], cuts[at + 1])
+    known = distinct_pieces(both, data, cuts[at], cuts[at + 1])
     first = np.searchsorted(cuts, bounds)
     total = lambda values: np.diff(np.concatenate(([0], np.cumsum(values)))[first])
     lost = np.array([g is None for g in known.groups])
@@ -222,13 +221,13 @@ def aligned_tokens(documents: DataFrame, byte_tokenizer: str, piece_model: str)
     shared = documents.sparkSession.sparkContext.broadcast(sources)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b, hasher = ByteTokens(shared.value[0]), PieceTokens(shared.value[1]), Hasher()
+        both, hasher = Tokenizers(*shared.value), Hasher()
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             spaced = pc.binary_join_element_wise(" ", pc.fill_null(batch.column("text"), ""), "")
             for low, high, data, bounds in text_blocks(spaced, SHARED_BYTES):
                 ids = batch.column("doc_id").slice(low, high - low)
-                columns = [ids, pa.array(np.full(high - low, block)), *aligned_batch(a, b, hasher, data, bounds)]
+                columns = [ids, pa.array(np.full(high - low, block)), *aligned_batch(both, hasher, data, bounds)]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *re.findall(r"(\w+) \w", ALIGNED)])
                 block += 1
 

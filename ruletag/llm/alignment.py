@@ -30,7 +30,7 @@ from ruletag.llm.scratch import saved
 from ruletag.llm.tokens import BLOCK_BYTES, BYTE_VALUES, Hasher, text_blocks
 
 #: Bytes of text whose distinct pieces are encoded together.
-SHARED_BYTES = 1 << 24
+SHARED_BYTES = 1 << 23
 #: Bytes of pieces that go to a tokenizer in one call.
 CALL_BYTES = 1 << 16
 SPACE = 32

@@ -12,6 +12,17 @@ def labels_of(rule_hit) -> Column:
     return F.when(c.isNull() | (c == ""), F.array().cast("array<string>")).otherwise(F.split(c, ",", -1))
 
 
+def computed_once(df: DataFrame, *columns: str) -> DataFrame:
+    """``df``, with ``columns`` behind a generator.
+
+    Spark moves a filter on a column below the expression that makes it and
+    repeats the expression there: for labels, every rule and many times over.
+    It doesn't move filters below a generator.
+    """
+    others = [c for c in df.columns if c not in columns]
+    return df.select(*others, F.inline_outer(F.array(F.struct(*columns)))).select(*df.columns)
+
+
 def explode_labels(df: DataFrame, labels: str = "labels") -> DataFrame:
     """One row per (input row, label); rows without labels disappear.
 

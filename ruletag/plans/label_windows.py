@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ruletag.functions.dates import iso_date
 from ruletag.operators import cohort as C
+from ruletag.operators.labels import computed_once
 from ruletag.plans import inputs
 
 FEATURE_DAYS = (30, 90, 220)
@@ -64,9 +65,9 @@ def cohort_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     covered = C.in_bounds(start, end) if start else F.lit(False)
     columns = ["mobile_id", "rule_hit", "the_date"]
     history = inputs.history(spark, data_dir).where(covered).select(*columns)
-    new = inputs.classified(spark, data_dir, hits_only=True).where(covered).select(*columns)
+    new = inputs.classified(spark, data_dir, hits_only=True).where(covered)
     # Months as a second key spread a busy recipient over several tasks.
-    hits = label_days(history.unionByName(new)).withColumn("month", F.trunc("day", "month"))
+    hits = label_days(history.unionByName(computed_once(new.select(*columns), "rule_hit"))).withColumn("month", F.trunc("day", "month"))
     months = F.sequence(F.trunc(F.date_sub("back", span), "month"), F.trunc("back", "month"), F.expr("interval 1 month"))
     before = F.datediff("back", "day")
     found = (

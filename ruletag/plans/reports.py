@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ruletag.functions.dates import iso_date, month_of
-from ruletag.operators.labels import explode_labels, hit_labels
+from ruletag.operators.labels import computed_once, explode_labels, hit_labels
 from ruletag.operators.topk import top_k, top_k_per_group
 from ruletag.plans import inputs
 
@@ -186,7 +186,7 @@ def top_recipients(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame
 def label_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages holding each pair of different labels (a < b)."""
     sets = (
-        inputs.classified(spark, data_dir, hits_only=True)
+        computed_once(inputs.classified(spark, data_dir, hits_only=True).select("labels"), "labels")
         .where(F.size("labels") >= 2)
         .groupBy("labels")
         .agg(F.count(F.lit(1)).alias("n"))

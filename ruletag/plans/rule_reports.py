@@ -18,10 +18,12 @@ from ruletag.operators import rules as R
 from ruletag.operators.classify import (
     FIRES,
     any_level1_passes,
+    fires_column,
     rule_matches,
     rule_vetoed,
     with_fires,
 )
+from ruletag.operators.labels import computed_once
 from ruletag.plans import inputs
 
 
@@ -159,19 +161,24 @@ def rule_hit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ruleset = inputs.rules(spark, data_dir)
     msgs = inputs.messages(spark, data_dir).select("msg")
     n = len(ruleset.rules)
-    tested = with_fires(msgs, ruleset).select(
-        F.array(*[rule_matches(r) for r in ruleset.rules]).alias("_m"),
-        F.array(*[rule_vetoed(r) for r in ruleset.rules]).alias("_v"),
-        FIRES,
-    )
-    m = [F.element_at("_m", i + 1) for i in range(n)]
-    v = [F.element_at("_v", i + 1) for i in range(n)]
+    # One verdict per rule, so that each pattern runs once: NULL without a match, else whether it is vetoed.
+    verdicts = F.array(*[F.when(rule_matches(r), rule_vetoed(r)) for r in ruleset.rules])
+    judged = computed_once(msgs.select(verdicts.alias("_vetoed")), "_vetoed")
+    verdict = {r.rule_id: F.element_at("_vetoed", i + 1) for i, r in enumerate(ruleset.rules)}
+
+    def passes(rule: R.Rule, msg: str = "msg") -> Column:
+        return F.coalesce(~verdict[rule.rule_id], F.lit(False))
+
+    level1 = F.array(*[passes(r) for r in ruleset.level1])
+    tested = judged.select("_vetoed", fires_column(ruleset, level1, passes=passes).alias(FIRES))
+    m = [verdict[r.rule_id].isNotNull() for r in ruleset.rules]
+    v = [F.coalesce(verdict[r.rule_id], F.lit(False)) for r in ruleset.rules]
     f = [F.element_at(FIRES, i + 1) for i in range(n)]
     aggs = []
     for i, r in enumerate(ruleset.rules):
         aggs += [
             F.count_if(m[i]).alias(f"m{i}"),
-            F.count_if(m[i] & v[i]).alias(f"v{i}"),
+            F.count_if(v[i]).alias(f"v{i}"),
             (F.count_if(m[i] & ~v[i] & ~f[i]) if r.level == 2 else F.lit(0).cast("bigint")).alias(f"g{i}"),
             F.count_if(f[i]).alias(f"f{i}"),
         ]
@@ -233,8 +240,10 @@ def _python_verdicts(rules: list[tuple]):
             ([compile_or_none(p) for p in fwd], None if veto is None else compile_or_none(veto), veto is None)
             for fwd, veto in rules
         ]
+        # A batch's repeated texts are judged once.
+        places, distinct = pd.factorize(texts)
         out = []
-        for t in texts:
+        for t in distinct:
             row = []
             for fwd, veto, no_veto in compiled:
                 if any(p is None for p in fwd) or (not no_veto and veto is None):
@@ -243,7 +252,7 @@ def _python_verdicts(rules: list[tuple]):
                 ok = all(p.search(t) is not None for p in fwd)
                 row.append(bool(ok and (no_veto or veto.search(t) is None)))
             out.append(row)
-        return pd.Series(out)
+        return pd.Series([out[i] for i in places])
 
     return F.pandas_udf(verdicts, T.ArrayType(T.BooleanType()))
 
@@ -265,24 +274,18 @@ def rule_dialect_check(spark: SparkSession, data_dir: str) -> DataFrame:
             found = found & ~F.col("msg").rlike(r.veto)
         return F.coalesce(found, F.lit(False))
 
-    # Identical texts share verdicts: test each distinct text once.
-    texts = (
-        inputs.messages(spark, data_dir)
-        .where(F.col("msg").isNotNull())
-        .groupBy("msg")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("row_key").alias("_rk"))
-    )
+    texts = inputs.messages(spark, data_dir).where(F.col("msg").isNotNull())
     py = _python_verdicts([(tuple(r.forward), r.veto) for r in ruleset.rules])
-    judged = texts.select(
-        "_n", "_rk", py(F.col("msg")).alias("_py"), F.array(*[java_verdict(r) for r in ruleset.rules]).alias("_jv")
+    judged = computed_once(
+        texts.select("row_key", py(F.col("msg")).alias("_py"), F.array(*[java_verdict(r) for r in ruleset.rules]).alias("_jv")), "_py", "_jv"
     )
     n = len(ruleset.rules)
     aggs = []
     for i in range(n):
         differ = F.element_at("_py", i + 1) != F.element_at("_jv", i + 1)
         aggs += [
-            F.sum(F.when(differ, F.col("_n")).otherwise(0)).cast("bigint").alias(f"d{i}"),
-            F.min(F.when(differ, F.col("_rk"))).alias(f"e{i}"),
+            F.count_if(differ).alias(f"d{i}"),
+            F.min(F.when(differ, F.col("row_key"))).alias(f"e{i}"),
         ]
     one = judged.agg(*aggs)
     return _per_rule_rows(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ruletag.functions.text import template
 from ruletag.operators import rules as R
 from ruletag.operators.classify import rule_passes, with_labels
+from ruletag.operators.labels import computed_once
 from ruletag.plans import inputs
 
 # Parts of a label that are ranked by themselves first, so that no task sorts a whole label.
@@ -48,7 +49,7 @@ def review_queue(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
 def sender_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated templates of senders whose messages are mostly unlabelled: candidates for new rules."""
     unlabelled = F.col("rule_hit") == ""
-    sent = inputs.classified(spark, data_dir).where(F.col("main_call_no").isNotNull())
+    sent = computed_once(inputs.classified(spark, data_dir).where(F.col("main_call_no").isNotNull()), "rule_hit")
     counts = (
         sent.select("main_call_no", "row_key", unlabelled.alias("open"), F.when(unlabelled, template("msg")).alias("template"))
         .groupBy("main_call_no", "open", "template")
@@ -73,7 +74,7 @@ def changed_hits(messages: DataFrame, old: R.RuleSet, new: R.RuleSet, rule_ids:
     touched = messages.where(reduce(lambda a, b: a | b, passing, F.lit(False)))
     before = with_labels(touched, old).drop("labels").withColumnRenamed("rule_hit", "old_hit")
     after = with_labels(before, new).drop("labels").withColumnRenamed("rule_hit", "new_hit")
-    return after.where(F.col("old_hit") != F.col("new_hit"))
+    return computed_once(after, "old_hit", "new_hit").where(F.col("old_hit") != F.col("new_hit"))
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str, flips: Collection[str] = ("K0402", "K2902")) -> DataFrame:

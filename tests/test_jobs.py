@@ -39,7 +39,7 @@ def test_random_days(spark, folder, hits):
     days = [r.day.isoformat() for r in classification.drawn_days(spark, 20, "ruletag", "2024-03-01", "2024-06-30").collect()]
     want = [r for r in hits if r[4] is not None and any(d in r[4] for d in days)]
     assert want and len(days) == len(set(days))
-    assert_same_rows(rows(classification.backfill_random_dates(spark, folder)), want)
+    assert_same_rows(rows(classification.backfill_random_dates(spark, folder, start="2024-03-01", end="2024-06-30")), want)
 
 
 def test_refresh_keeps_partitions_without_new_rows(spark, folder, hits):

@@ -9,7 +9,7 @@ import pytest
 from ruletag.plans import reports, reviews, texts
 from ruletag.streaming import jobs as streaming
 from tests.compare import assert_same_rows
-from tests.test_reports_bruteforce import hit_label_rows, iso_day, model, rows  # noqa: F401
+from tests.test_reports_bruteforce import hit_label_rows, iso_day, model, rows
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +17,7 @@ def data_dir(data_root):
     return f"{data_root}/odd"
 
 
-def test_profiles_and_senders(spark, data_dir, model):  # noqa: F811
+def test_profiles_and_senders(spark, data_dir, model):
     msgs, _ = model
     prof = defaultdict(list)
     slot = defaultdict(list)
@@ -42,7 +42,7 @@ def test_profiles_and_senders(spark, data_dir, model):  # noqa: F811
     assert_same_rows(rows(reports.sender_label_counts(spark, data_dir)), want)
 
 
-def test_share_drift(spark, data_dir, model):  # noqa: F811
+def test_share_drift(spark, data_dir, model):
     msgs, _ = model
     hist = pd.read_parquet(f"{data_dir}/tagged_history.parquet")
     old = [set(h.split(",")) for h, d in zip(hist.rule_hit, hist.the_date) if iso_day(d) and "2023-12-01" <= d <= "2024-02-29"]
@@ -56,7 +56,7 @@ def test_share_drift(spark, data_dir, model):  # noqa: F811
     assert_same_rows(rows(reports.label_share_drift(spark, data_dir)), want)
 
 
-def test_precision_report(spark, data_dir, model):  # noqa: F811
+def test_precision_report(spark, data_dir, model):
     msgs, _ = model
     ver = pd.read_parquet(f"{data_dir}/review_verdicts.parquet")
     ver = ver[ver.true_labels.notna()]
@@ -85,7 +85,7 @@ def test_precision_report(spark, data_dir, model):  # noqa: F811
     assert_same_rows(rows(reviews.rule_precision_report(spark, data_dir)), want)
 
 
-def test_bigram_lift(spark, data_dir, model):  # noqa: F811
+def test_bigram_lift(spark, data_dir, model):
     msgs, _ = model
     units = [(m, ls) for m, ls in zip(msgs["msg"], msgs["labels"]) if m is not None]
     overall, with_label, per_label = Counter(), Counter(), Counter()
@@ -108,7 +108,7 @@ def test_bigram_lift(spark, data_dir, model):  # noqa: F811
     assert_same_rows([r[:5] for r in got], [w[:5] for w in want])
 
 
-def test_streaming_stateful_results(spark, data_dir, model):  # noqa: F811
+def test_streaming_stateful_results(spark, data_dir, model):
     msgs, _ = model
     first, counts = {}, Counter()
     for r, label in hit_label_rows(msgs):
@@ -151,7 +151,7 @@ def _members(data_dir, pattern=None):
     return out
 
 
-def test_fresh_extract_and_stream_alerts(spark, data_dir, model):  # noqa: F811
+def test_fresh_extract_and_stream_alerts(spark, data_dir, model):
     from ruletag.plans import cohorts
 
     msgs, _ = model

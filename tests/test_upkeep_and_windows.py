@@ -11,7 +11,7 @@ from ruletag.functions.text import template
 from ruletag.plans import label_windows, rule_upkeep
 from tests.compare import assert_same_rows
 from tests.model import model_labels, rules_from_rows
-from tests.test_reports_bruteforce import iso_day, model, rows  # noqa: F401
+from tests.test_reports_bruteforce import iso_day, model, rows
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +24,7 @@ def pandas_table(data_dir, name):
     return table.where(table.notna(), None)
 
 
-def test_review_queue(spark, data_dir, model):  # noqa: F811
+def test_review_queue(spark, data_dir, model):
     msgs, rules = model
     reviewed = set(pandas_table(data_dir, "review_verdicts").row_key)
     texts = {}
@@ -39,7 +39,7 @@ def test_review_queue(spark, data_dir, model):  # noqa: F811
     assert_same_rows(rows(rule_upkeep.review_queue(spark, data_dir, n=5)), want)
 
 
-def test_sender_gaps(spark, data_dir, model):  # noqa: F811
+def test_sender_gaps(spark, data_dir, model):
     msgs, _ = model
     distinct = spark.createDataFrame([(m,) for m in {m for m in msgs.msg if m is not None}], "msg string")
     templates = {r.msg: r.template for r in distinct.select("msg", template("msg").alias("template")).collect()}
@@ -56,7 +56,7 @@ def test_sender_gaps(spark, data_dir, model):  # noqa: F811
     assert_same_rows(rows(rule_upkeep.sender_gap_report(spark, data_dir)), want)
 
 
-def test_rule_change(spark, data_dir, model):  # noqa: F811
+def test_rule_change(spark, data_dir, model):
     msgs, _ = model
     flips = {"K0402", "K2902"}
     table = pandas_table(data_dir, "rule_catalog").to_dict("records")
@@ -89,7 +89,7 @@ def test_label_followups(spark, data_dir):
     assert_same_rows(rows(label_windows.label_followups(spark, data_dir)), want)
 
 
-def test_cohort_features(spark, data_dir, model):  # noqa: F811
+def test_cohort_features(spark, data_dir, model):
     msgs, _ = model
     hits = defaultdict(list)
     for table in (pandas_table(data_dir, "tagged_history"), msgs):

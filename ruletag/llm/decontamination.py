@@ -3,7 +3,10 @@
 Words become templates: a number, a name or a unit is replaced by a placeholder
 of its type.  Windows of five such words are joined by hash.  A name shows only
 by its capital, so each window is also joined with its names as plain,
-lower-cased words, and a match by either form counts.  A word of the item may
+lower-cased words, and with nothing replaced; a match by any form counts.  All
+windows of a match together must have at least five different words in common
+beside what is replaced, or all words of an item that has fewer: "Who wrote Pride
+and Prejudice" isn't "Tom wrote Ben and Carla".  A word of the item may
 stand for itself or for one other word of the document; where it was replaced by
 several, the windows with those replacements are left out.
 """
@@ -40,11 +43,11 @@ def own_words(kind: np.ndarray) -> np.ndarray:
 
 
 def windows(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> DataFrame:
-    """Template windows: key, template, at (first word), general, fillers (null for a word that isn't replaced).
+    """Template windows: key, template, at (first word), general, fillers (what is replaced) and own (what isn't).
 
-    Each place has up to two rows: with names replaced, and without.  Where too
-    few words are left, none is replaced.  ``general`` places have enough words
-    beside names, numbers and units.
+    Each place has up to three rows: with names, numbers and units replaced, with
+    names left, and with nothing replaced.  The first two need enough words of
+    their own; ``general`` places have enough for the first.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,22 +64,24 @@ def windows(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> Dat
                 cased = np.where(kind == 3, 0, kind)
                 general, enough = (own_words(k)[places] >= LEAST_WORDS for k in (kind, cased))
                 named = own_words(kind)[places] < own_words(cased)[places]
-                for form, chosen in ((kind, general), (cased, enough & named), (np.zeros_like(kind), ~enough)):
+                for form, chosen in ((kind, general), (cased, enough & named), (np.zeros_like(kind), own_words(cased)[places] < WINDOW)):
                     templates = hasher.windows(hasher.sums(np.where(form > 0, form.astype(np.uint64), words)), WINDOW)
                     if wanted is not None:
                         chosen = chosen & wanted[(templates[places] % np.uint64(FILTER_BITS)).astype(np.int64)]
                     at, owner = places[chosen], text[chosen]
                     spots = (at[:, None] + np.arange(WINDOW)).ravel()
-                    fillers = pa.array(words[spots].view(np.int64), mask=form[spots] == 0)
+                    replaced, starts = form[spots] > 0, pa.array(np.arange(len(at) + 1, dtype=np.int32) * WINDOW)
+                    fillers, own = (pa.array(words[spots].view(np.int64), mask=mask) for mask in (~replaced, replaced))
                     yield pa.RecordBatch.from_arrays(
                         [
                             batch.column(key).take(pa.array(owner + low)),
                             pa.array(templates[at].view(np.int64)),
                             pa.array((at - first[owner]).astype(np.int64)),
                             pa.array(general[chosen]),
-                            pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * WINDOW), fillers),
+                            pa.ListArray.from_arrays(starts, fillers),
+                            pa.ListArray.from_arrays(starts, own),
                         ],
-                        names=[key, "template", "at", "general", "fillers"],
+                        names=[key, "template", "at", "general", "fillers", "own"],
                     )
 
     schema = T.StructType(
@@ -86,6 +91,7 @@ def windows(texts: DataFrame, key: str, wanted: np.ndarray | None = None) -> Dat
             T.StructField("at", T.LongType()),
             T.StructField("general", T.BooleanType()),
             T.StructField("fillers", T.ArrayType(T.LongType())),
+            T.StructField("own", T.ArrayType(T.LongType())),
         ]
     )
     return texts.select(key, "text").mapInArrow(cut, schema)
@@ -97,7 +103,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, share: float =
     ``benchmark`` has item_id and text.  Returns doc_id, item_id and share, one
     row for each pair.  The share is that of all windows, or of those with enough
     words beside names, numbers and units, whichever is greater.  Case and ASCII
-    punctuation don't matter.  Items under five words match nothing, as do null
+    punctuation don't matter.  Short items match by their plain words alone, as
+    too few are left beside placeholders.  Items under five words match nothing, as do null
     and empty texts and rows without doc_id or item_id.  Repeated rows change
     nothing.  Other columns are ignored.
     """
@@ -105,17 +112,22 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, share: float =
     slots = items.select(F.expr(f"int(pmod(template, {FILTER_BITS}))").alias("bit")).distinct().toArrow()["bit"]
     wanted = np.zeros(FILTER_BITS, bool)
     wanted[slots.to_numpy()] = True
-    count = lambda name: [F.countDistinct("at").alias(name), F.countDistinct(F.when(F.col("general"), F.col("at"))).alias(f"{name}_general")]
+    count = lambda name: [
+        F.countDistinct("at").alias(name),
+        F.countDistinct(F.when(F.col("general"), F.col("at"))).alias(f"{name}_general"),
+        F.size(F.array_compact(F.array_distinct(F.flatten(F.collect_set("own"))))).alias(f"{name}_words"),
+    ]
     sizes = items.groupBy("item_id").agg(*count("n"))
     ours = items.withColumnsRenamed({"at": "item_at", "fillers": "item_fillers"})
-    found = windows(documents.where("doc_id is not null"), "doc_id", wanted).drop("general").join(ours, "template")
+    found = windows(documents.where("doc_id is not null"), "doc_id", wanted).drop("general", "own").join(ours, "template")
     swaps = F.filter(F.arrays_zip("item_fillers", "fillers"), lambda p: p["item_fillers"] != p["fillers"])
     lined = found.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set(F.struct(F.col("item_at").alias("at"), "general", swaps.alias("swaps"))).alias("places")
+        F.collect_set(F.struct(F.col("item_at").alias("at"), "general", "own", swaps.alias("swaps"))).alias("places")
     )
     replaced = lined.withColumn("replaced", F.array_distinct(F.flatten("places.swaps"))["item_fillers"])
     unsure = replaced.withColumn("unsure", F.filter("replaced", lambda x: F.size(F.filter("replaced", lambda y: y == x)) > 1))
     agreeing = unsure.select("doc_id", "item_id", "unsure", F.inline("places")).where(~F.arrays_overlap(F.col("swaps")["item_fillers"], "unsure"))
     held = agreeing.groupBy("doc_id", "item_id").agg(*count("held"))
     found_share = F.greatest(F.col("held") / F.col("n"), F.try_divide("held_general", "n_general"))
-    return held.join(sizes, "item_id").select("doc_id", "item_id", found_share.alias("share")).where(F.col("share") >= share)
+    enough = F.col("held_words") >= F.least(F.col("n_words"), F.lit(WINDOW))
+    return held.join(sizes, "item_id").where(enough).select("doc_id", "item_id", found_share.alias("share")).where(F.col("share") >= share)

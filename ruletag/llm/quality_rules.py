@@ -138,14 +138,17 @@ def learn_rules(documents: DataFrame, labels: DataFrame, sample: int = 20_000) -
     """Learn from at most ``sample`` labelled documents, drawn by a hash of their doc_id.
 
     ``labels`` has doc_id and quality; values other than 0 and 1 are left out.
-    Without rejected documents the list is empty.
+    Without rejected documents the list is empty; so it is where too few are
+    labelled to confirm a rule (about 20 rejected ones for each rule).
     """
     known = labels.where("quality in (0, 1)").select("doc_id", (F.col("quality") == 0).cast("int").alias("bad")).distinct()
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id", "bad").limit(sample)
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     part = (F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(3)) > 0).alias("part")
-    rows = with_statistics(texts).where(~base_failed()).select("bad", part, *[F.expr(c).alias(n) for n, c in MEASURES.items()])
-    return decision_list([r.asDict() for r in rows.collect()])
+    # A filter here would move below the join, and Spark would measure all documents for it.
+    measures = [F.when(F.col("n_words") > 0, F.expr(c)).alias(n) for n, c in MEASURES.items()]
+    rows = with_statistics(texts).select("bad", part, base_failed().alias("failed"), *measures)
+    return decision_list([r.asDict() for r in rows.collect() if not r.failed])
 
 
 def apply_rules(documents: DataFrame, rules: list[Rule]) -> DataFrame:

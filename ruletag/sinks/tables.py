@@ -35,6 +35,9 @@ DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Partition specs per DROP statement.
 DROP_BATCH = 200
 
+# Partition column that streams add to a result table.
+MICRO_BATCH = "micro_batch"
+
 RESULT_COMMENTS = {
     "mobile_id": "mapped recipient id",
     "time_slot": "time-of-day slot t1..t4",
@@ -42,6 +45,7 @@ RESULT_COMMENTS = {
     "rule_hit": "comma-joined labels",
     "the_date": "partition date yyyy-MM-dd",
     "file_no": "batch id",
+    MICRO_BATCH: "micro-batch of the stream that wrote the row",
 }
 
 
@@ -54,10 +58,18 @@ def _string_literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def create_result_table(spark: SparkSession, table: str, location: str | None = None, fmt: str = "orc") -> None:
-    """Create the partitioned result table if it is missing (all strings)."""
-    cols = ", ".join(f"{c} STRING COMMENT {_string_literal(RESULT_COMMENTS[c])}" for c in RESULT_COLUMNS)
-    sql = f"CREATE TABLE IF NOT EXISTS {quote_name(table)} ({cols}) USING {fmt} PARTITIONED BY (the_date, file_no)"
+def create_result_table(
+    spark: SparkSession, table: str, location: str | None = None, fmt: str = "orc", streamed: bool = False
+) -> None:
+    """Create the partitioned result table if it is missing (all strings).
+
+    A ``streamed`` table has the micro-batch as a third partition column, see
+    :func:`append_micro_batch`; it is read like any other result table.
+    """
+    more = [MICRO_BATCH] if streamed else []
+    cols = ", ".join(f"{c} STRING COMMENT {_string_literal(RESULT_COMMENTS[c])}" for c in RESULT_COLUMNS + more)
+    partitions = ", ".join(PARTITION_COLUMNS + more)
+    sql = f"CREATE TABLE IF NOT EXISTS {quote_name(table)} ({cols}) USING {fmt} PARTITIONED BY ({partitions})"
     if location is not None:
         sql += f" LOCATION {_string_literal(location)}"
     spark.sql(sql)
@@ -203,6 +215,17 @@ def append_partitions(df: DataFrame, table: str, rows_per_file: int = ROWS_PER_B
     _prepared(df, columns).write.option("maxRecordsPerFile", rows_per_file).insertInto(table)
 
 
+def append_micro_batch(df: DataFrame, table: str, batch_id: int, rows_per_file: int = ROWS_PER_BUCKET) -> None:
+    """Append one micro-batch of a stream to a streamed result table.
+
+    Rows go to partitions of their own.  If the stream fails and runs the batch
+    again, they are replaced, so that none is lost or written twice.
+    """
+    rows = df.withColumn(MICRO_BATCH, F.lit(str(batch_id)))
+    with dynamic_partition_overwrite(df.sparkSession):
+        _prepared(rows, [*RESULT_COLUMNS, MICRO_BATCH]).write.option("maxRecordsPerFile", rows_per_file).insertInto(table, overwrite=True)
+
+
 def write_audit_table(
     df: DataFrame, table: str, location: str | None = None, fmt: str = "orc", rows_per_file: int = ROWS_PER_BUCKET
 ) -> None:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +11,9 @@ from ruletag.operators.cohort import LOOKBACK_DAYS, cohort_members
 from ruletag.operators.rules import RuleSet
 from ruletag.plans import inputs
 from ruletag.plans.workspace import Workspace
-from ruletag.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, PARTITION_COLUMNS, RESULT_COLUMNS, RESULT_SCHEMA
-from ruletag.sources.io import partitions_restored, partitions_stored
-from ruletag.sources.tables import table_path
+from ruletag.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, RESULT_COLUMNS
+from ruletag.sinks.tables import append_micro_batch, create_result_table
+from ruletag.sources.tables import read_history, table_path
 
 # Lateness allowance of the hourly windowed counts.
 LATENESS = "16 days"
@@ -62,30 +60,27 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-def classify_stream_to(spark: SparkSession, source: str, rules_source: str, output: str, checkpoint: str) -> None:
-    """Classify arriving messages and append the hits to a result folder, partitioned as result tables are.
+def classify_stream_to(
+    spark: SparkSession, source: str, rules_source: str, target: str, checkpoint: str, target_location: str | None = None
+) -> None:
+    """Classify arriving messages and append the hits to the result table ``target``, made if it is missing.
 
-    Each micro-batch has a sub-folder of its own, replaced if the batch runs
-    again, so a restart neither loses nor repeats rows.  Read the folder with
-    :func:`streamed_hits`.
+    The checkpoint belongs to the table: a restart with it goes on where the
+    stream stopped, and neither loses nor repeats rows.
     """
     ruleset = inputs.load_rules(spark, rules_source)
-    hits = classified_hits(message_stream(spark, source), ruleset).select(*RESULT_COLUMNS)
+    create_result_table(spark, target, target_location, streamed=True)
     query = (
-        hits.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(_keyed_batches(output, PARTITION_COLUMNS))
+        classified_hits(message_stream(spark, source), ruleset)
+        .select(*RESULT_COLUMNS)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: append_micro_batch(batch, target, batch_id))
         .trigger(availableNow=True)
         .start()
     )
     run_to_end(query)
 
 
-def streamed_hits(spark: SparkSession, output: str) -> DataFrame:
-    """The result rows that :func:`classify_stream_to` has written."""
-    # A declared schema keeps partition values such as batch '007' as strings.
-    return partitions_restored(spark.read.schema(RESULT_SCHEMA).parquet(output)).select(*RESULT_COLUMNS)
-
-
 def dedup_stream_to(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
     """Pass each row_key on once; the set of seen keys is checkpointed state."""
     unique = message_stream(spark, source).dropDuplicates(["row_key"])
@@ -98,13 +93,11 @@ def dedup_stream_to(spark: SparkSession, source: str, output: str, checkpoint: s
     run_to_end(query)
 
 
-def _keyed_batches(output: str, partitions: Sequence[str] = ()):
+def _keyed_batches(output: str):
     """A foreachBatch writer that puts each batch in its own folder, replaced on replay."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if partitions:
-            batch = partitions_stored(batch).hint("rebalance", *partitions)
-        batch.write.mode("overwrite").partitionBy(*partitions).parquet(f"{output}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     return write
 
@@ -233,9 +226,12 @@ def _paths(spark: SparkSession, kind: str) -> tuple[str, str]:
 
 
 def classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ckpt = _paths(spark, "stream_result")
-    classify_stream_to(spark, table_path(data_dir, inputs.MESSAGES), table_path(data_dir, inputs.RULES), out, ckpt)
-    return streamed_hits(spark, out)
+    """Classify the message files as a stream into a new result table and return its rows."""
+    ws = Workspace(spark)
+    target, location = ws.table("stream_result")
+    checkpoint = f"{ws.root}/stream_result-checkpoint"
+    classify_stream_to(spark, table_path(data_dir, inputs.MESSAGES), table_path(data_dir, inputs.RULES), target, checkpoint, location)
+    return read_history(spark, target)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,32 +2,45 @@
 
 import datetime as dt
 
+import pytest
+
 from ruletag.plans import inputs
 from ruletag.schemas import MESSAGE_SCHEMA, RESULT_COLUMNS, RULE_SCHEMA
-from ruletag.sources.tables import table_path
+from ruletag.sinks.tables import append_micro_batch
+from ruletag.sources.tables import read_history, table_path
+from ruletag.streaming import jobs
 from ruletag.streaming.jobs import (
     classify_stream_to,
     dedup_stream_to,
     late_split_stream_to,
-    streamed_hits,
     streamed_window_counts,
 )
 from tests.test_classify import EDGE_RULES
 
 
-def test_stream_matches_batch_and_survives_restart(spark, data_root, tmp_path):
+def test_stream_matches_batch_and_survives_restart(spark, data_root, tmp_path, monkeypatch):
     data_dir = f"{data_root}/odd"
     folder = tmp_path / "in"
     msgs = spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(data_dir, inputs.MESSAGES))
     first, second = msgs.randomSplit([0.5, 0.5], seed=3)
     first.write.parquet(str(folder / "part1"))
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    ckpt, where = str(tmp_path / "ckpt"), str(tmp_path / "streamed")
     rules = table_path(data_dir, inputs.RULES)
-    classify_stream_to(spark, str(folder) + "/*", rules, out, ckpt)
+    classify_stream_to(spark, str(folder) + "/*", rules, "streamed", ckpt, where)
     second.write.parquet(str(folder / "part2"))
-    classify_stream_to(spark, str(folder) + "/*", rules, out, ckpt)
-    classify_stream_to(spark, str(folder) + "/*", rules, out, ckpt)
-    got = sorted(map(tuple, streamed_hits(spark, out).collect()), key=repr)
+
+    def fail_after_writing(batch, table, batch_id):
+        append_micro_batch(batch, table, batch_id)
+        raise RuntimeError("lost after the write")
+
+    # The second batch is written, but the stream stops before it notes that.
+    monkeypatch.setattr(jobs, "append_micro_batch", fail_after_writing)
+    with pytest.raises(Exception, match="lost after the write"):
+        classify_stream_to(spark, str(folder) + "/*", rules, "streamed", ckpt)
+    monkeypatch.undo()
+    for _ in range(2):
+        classify_stream_to(spark, str(folder) + "/*", rules, "streamed", ckpt)
+    got = sorted(map(tuple, read_history(spark, "streamed").collect()), key=repr)
     want = inputs.classified(spark, data_dir, hits_only=True).select(*RESULT_COLUMNS)
     assert got == sorted(map(tuple, want.collect()), key=repr)
 

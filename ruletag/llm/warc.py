@@ -15,7 +15,6 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 END = "\r\n"
 #: Pages in one archive file, which a reader holds in memory.
@@ -50,14 +49,16 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
 
     Of pages with equal payloads the one with the smallest page_id is the
     response, and the others revisit it.  A null html is an empty payload, a
-    null url an empty one.  Rows without page_id are left out.
+    null url an empty one.  Rows without page_id are left out.  A page_id must
+    be unique: rows that share one would be read back as one capture.
     """
     base = pages.where("page_id is not null").select(
         "page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7F]", "%20").alias("url"), F.coalesce("html", F.lit("")).alias("html")
     )
     digests = base.select("page_id", base32_sha1(F.col("html")).alias("digest"))
-    holder = F.min("page_id").over(Window.partitionBy("digest"))
-    revisits = digests.withColumn("holder", holder).where("page_id > holder").select("page_id", "holder").distinct()
+    # Counted before the shuffle: a third of all pages may be empty.
+    holders = digests.groupBy("digest").agg(F.min("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = digests.join(holders, "digest").where("page_id > holder").select("page_id", "holder").distinct()
     key = F.col("page_id").cast("string")
     request, response = record_id("request", key), record_id("response", key)
     told = {"Date": F.lit(date), "Target_URI": F.col("url")}

@@ -138,3 +138,9 @@ def test_archives_round_trip(spark, tmp_path):
     nested = captures(records).collect()
     assert sorted(r.response.body for r in nested if r.response.type == "response") == sorted({h or "" for h in html})
     assert all(r.request.url == r.response.url == r.metadata.url for r in nested)
+
+
+def test_archives_of_no_pages(spark, tmp_path):
+    path = str(tmp_path / "archives")
+    write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert captured_pages(read_records(spark, path)).collect() == []

@@ -1,0 +1,82 @@
+"""Topics of documents, learned from the words they hold together.
+
+A mixture of word distributions is fitted to a bounded sample of documents by
+expectation maximisation.  Every whole document then gets the topic that most
+likely wrote it.  Words are counted in a fixed number of slots.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ruletag.llm.tokens import Hasher, text_blocks, units
+
+SLOTS = 1 << 11
+
+
+def word_slots(texts: pa.Array, hasher: Hasher) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For blocks of texts: the slot of each word, and where each text's words begin."""
+    for _, _, data, bounds in text_blocks(texts):
+        unit = units(hasher, data, bounds, words=True)
+        yield (unit.values % np.uint64(SLOTS)).astype(np.int64), unit.bounds
+
+
+def fit_topics(documents: DataFrame, topics: int = 8, sample: int = 3_000, rounds: int = 40, seed: int = 0) -> np.ndarray:
+    """Log probabilities of each slot (row) in each topic (column), with the topics' own in the last row.
+
+    Learned from at most ``sample`` documents, drawn by a hash of their doc_id.
+    Topics are numbered from the most common one.  Texts without words are left
+    out; without any others there is one topic.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        for batch in batches:
+            for slots, first in word_slots(batch.column("text"), hasher):
+                counts = [np.bincount(slots[a:b], minlength=SLOTS) for a, b in zip(first, first[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(counts, pa.list_(pa.int32()))], names=["counts"])
+
+    ids = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
+    drawn = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text").mapInArrow(count, "counts array<int>")
+    found = drawn.toArrow()["counts"].combine_chunks().flatten().to_numpy().reshape(-1, SLOTS).astype(float)
+    found = found[found.sum(axis=1) > 0]
+    found = found[np.lexsort(found.T[:32])]
+    if not len(found):
+        return np.zeros((SLOTS + 1, 1))
+    # Long texts count no more than others.
+    found /= np.sqrt(found.sum(axis=1, keepdims=True))
+    # Every slot keeps a chance, also where the sample has no word for it.
+    common, rng = found.sum(axis=0) / found.sum() + 0.1 / SLOTS, np.random.default_rng(seed)
+    # Each topic starts at the text that those before explain worst, of a few drawn ones.
+    starts = [found[0]]
+    while len(starts) < topics:
+        some = found[rng.choice(len(found), min(50, len(found)), replace=False)]
+        words = np.log(np.array([s / s.sum() + common for s in starts]))
+        starts.append(some[np.argmin((some @ words.T).max(axis=1) / some.sum(axis=1))])
+    words, sizes = np.array([s / s.sum() + common for s in starts]), np.ones(topics)
+    for _ in range(rounds):
+        model = np.vstack([np.log(words / words.sum(axis=1, keepdims=True)).T, np.log(sizes / sizes.sum())])
+        fits = found @ model[:-1] + model[-1]
+        shares = np.exp(fits - fits.max(axis=1, keepdims=True))
+        shares /= shares.sum(axis=1, keepdims=True)
+        words, sizes = shares.T @ found + common, shares.sum(axis=0) + 1e-3
+    return model[:, np.argsort(-sizes, kind="stable")]
+
+
+def topic(text: str, model: np.ndarray) -> Column:
+    """The number of the likeliest topic of a column of texts; null for a text without words."""
+
+    def likeliest(texts: pa.Array) -> pa.Array:
+        best, none = [np.empty(0, np.int64)], [np.empty(0, bool)]
+        for slots, first in word_slots(texts, Hasher()):
+            sums = np.vstack([np.zeros(model.shape[1]), np.cumsum(model[slots], axis=0)])
+            best.append((np.diff(sums[first], axis=0) + model[-1]).argmax(axis=1))
+            none.append(np.diff(first) == 0)
+        return pa.array(np.concatenate(best).astype(np.int32), mask=np.concatenate(none))
+
+    return F.arrow_udf(likeliest, "int")(F.col(text))

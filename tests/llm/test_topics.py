@@ -1,0 +1,34 @@
+"""Topics of made-up documents from separate and shared vocabularies."""
+
+import random
+from collections import Counter
+
+from ruletag.llm.mixing import mix
+from ruletag.llm.topics import fit_topics, topic
+
+
+def made_up(rng, subject):
+    own = lambda: f"{subject}{rng.randrange(300)}"
+    return " ".join(own() if rng.random() < 0.4 else f"common{rng.randrange(100)}" for _ in range(rng.randint(30, 200)))
+
+
+def test_topics_follow_subjects(spark):
+    rng = random.Random(18)
+    subjects = [rng.choice(["law", "sport", "music"]) for _ in range(900)]
+    rows = [(i, made_up(rng, s), "en", s, -1) for i, s in enumerate(subjects)] + [(900, None, "en", "none", -1), (901, " \n", "en", "none", -1)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, topic int")
+    model = fit_topics(table, topics=3, sample=400)
+    found = {r.doc_id: r.found for r in table.select("doc_id", topic("text", model).alias("found")).collect()}
+    assert found[900] is None and found[901] is None
+    pairs = Counter((s, found[i]) for i, s in enumerate(subjects))
+    assert sum(max(n for (s, _), n in pairs.items() if s == subject) for subject in set(subjects)) > 0.95 * 900
+    assert len({max((n, t) for (s, t), n in pairs.items() if s == subject)[1] for subject in set(subjects)}) == 3
+    rare = found[subjects.index("law")]
+    drawn = mix(table, targets={"topic": {str(rare): 1.0}}, topics=model)
+    assert {r.topic for r in drawn.select("topic").distinct().collect()} == {rare}
+
+
+def test_topics_of_no_documents(spark):
+    table = spark.createDataFrame([(1, None)], "doc_id long, text string")
+    assert table.select(topic("text", fit_topics(table))).first()[0] is None
+    assert fit_topics(table.limit(0)).shape[1] == 1

@@ -10,19 +10,27 @@ from __future__ import annotations
 
 import warnings
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ruletag.llm.expressions import word_count
 from ruletag.llm.scratch import saved
-from ruletag.llm.topics import fit_topics, topic
 
 ATTRIBUTES = ("source", "lang", "topic")
 #: Stands for all values that given targets don't name.
 REST = "(other)"
 
 
+def text_topic() -> Column:
+    """A coarse topic from the form of a text: table, markup, list, long or short prose."""
+    text = F.coalesce("text", F.lit(""))
+    marks = lambda pattern: F.regexp_count(text, F.lit(pattern)) * 40 > F.length(text)
+    return (
+        F.when(marks(r"\|"), "table").when(marks(r"[#*$%&<>]"), "markup").when(marks(r"\n"), "list")
+        .when(F.length(text) > 4000, "long prose").otherwise("short prose")
+    )
+
+
 def rake(cells: DataFrame, shares: dict[str, DataFrame], rounds: int = 200, close: float = 1e-6) -> DataFrame:
     """``cells`` with a weight each, so that weighted tokens have the target share of every value.
 
@@ -74,16 +82,14 @@ def mix(
     powers: dict[str, float] | None = None,
     seed: int = 7,
     budget: float | None = None,
-    topics: np.ndarray | None = None,
 ) -> DataFrame:
     """Draw documents so that their tokens meet the target shares of source, lang and topic.
 
     ``targets`` has shares by attribute and value; an attribute without any gets
     its present shares to the power in ``powers`` (0.7 unless given).  The sample
     has about ``budget`` tokens, as many as ``documents`` unless given.  Where an
-    attribute has targets, documents with values that they don't name are left
-    out.  Topics are numbers, from a model of :func:`fit_topics`, which is fitted to
-    a sample of ``documents`` unless ``topics`` gives one.  Returns
+    attribute has targets, documents with values that they don't name are drawn
+    only if the targets have a share for "(other)".  Returns
     the drawn rows with topic, n_tokens, weight and probability added (columns
     of those names are replaced): the expected number of copies, and the chance
     of at least one.  A document of weight 2.3 comes back as two or three equal
@@ -93,8 +99,7 @@ def mix(
     """
     targets, powers = targets or {}, powers or {}
     base = documents.drop("topic", "n_tokens", "weight", "probability")
-    model = fit_topics(documents) if topics is None else topics
-    counted = base.withColumn("topic", topic("text", model)).withColumn("n_tokens", F.greatest(word_count(F.col("text")), F.lit(1)))
+    counted = base.withColumn("topic", text_topic()).withColumn("n_tokens", F.greatest(word_count(F.col("text")), F.lit(1)))
     groups = {}
     for name in ATTRIBUTES:
         value = F.coalesce(F.col(name).cast("string"), F.lit("(none)"))

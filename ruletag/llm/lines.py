@@ -13,22 +13,20 @@ it asks only whether an earlier partner exists, so it never lists pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from ruletag.llm.expressions import SPACES, bound
+from ruletag.llm.expressions import bound
 from ruletag.llm.scratch import saved
-from ruletag.llm.tokens import Hasher, owners, text_blocks, units
+from ruletag.operators.labels import computed_once
 
-SHINGLE = 5
 #: Slots that count how common shingles are.
 SLOTS = 1 << 16
+#: Signs of white space other than single spaces between words.
+UNEVEN = ("\t", "\x0b", "\f", "\r", "  ", " \n", "\n ")
 
 PLACE = ("doc_id", "mark", "line_no")
 
@@ -38,76 +36,53 @@ def mark() -> Column:
     return F.xxhash64("text")
 
 
-def line_tokens(lines: pa.Array, hasher: Hasher) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """First and end row of each block, the five-word shingles in it, and their lines; a shorter line is one shingle."""
-    for low, high, data, bounds in text_blocks(lines):
-        unit = units(hasher, data, bounds, words=True)
-        sums = hasher.sums(unit.values)
-        at, owner = owners(unit.bounds, SHINGLE)
-        short = np.flatnonzero(np.diff(unit.bounds) < SHINGLE)
-        found = hasher.windows(sums, SHINGLE)[at], hasher.spans(sums, unit.bounds[short], unit.bounds[short + 1])
-        yield low, high, np.concatenate(found), np.concatenate([owner, short])
+def tidy(text: Column) -> Column:
+    """A text in lower case whose lines have single spaces between words and none around them."""
+    uneven = reduce(Column.__or__, (F.contains(text, F.lit(sign)) for sign in UNEVEN))
+    single = F.regexp_replace(F.regexp_replace(text, r"[\x20\t\x0B-\r]+", " "), " ?\n ?", "\n")
+    return F.lower(F.trim(F.when(uneven, single).otherwise(text)))
 
 
-def commonness(lines: DataFrame) -> np.ndarray:
-    """How common the shingles of each slot are in all lines, as a power of two; its size never grows."""
+def shingles(line: Column) -> Column:
+    """Hashes of the five-word shingles of a tidy line; a shorter line is one shingle."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, total = Hasher(), np.zeros(SLOTS, np.int64)
-        for batch in batches:
-            for _, _, tokens, _ in line_tokens(batch.column("line"), hasher):
-                total += np.bincount((tokens % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-        slots = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], names=["slot", "n"])
+    def five(words: Column) -> Column:
+        starts = F.slice(words, 1, F.greatest(F.size(words) - 4, F.lit(1)))
+        return F.transform(starts, lambda word, i: F.xxhash64(word, *[F.get(words, i + step) for step in range(1, 5)]))
 
-    counts = lines.select("line").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    powers = np.zeros(SLOTS, np.uint64)
-    powers[counts["slot"].to_numpy()] = np.log2(counts["n"].to_numpy()).astype(np.uint64)
-    return powers
+    return bound(F.transform(F.split(line, " "), lambda word: F.xxhash64(word)), five)
 
 
-def ordered_tokens(lines: pa.Array, hasher: Hasher, common: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """First row of each block, the distinct shingles of its lines, rarest first, where each line's begin, and their lines."""
-    for low, high, tokens, owner in line_tokens(lines, hasher):
-        ranked = common[(tokens % np.uint64(SLOTS)).astype(np.int64)] << np.uint64(57) | tokens >> np.uint64(7)
-        order = np.lexsort((ranked, owner))
-        ranked, owner = ranked[order], owner[order]
-        new = np.ones(len(ranked), bool)
-        new[1:] = (ranked[1:] != ranked[:-1]) | (owner[1:] != owner[:-1])
-        ranked, owner = ranked[new].view(np.int64), owner[new]
-        yield low, ranked, np.searchsorted(owner, np.arange(high - low + 1)), owner
+def slot(shingle: Column) -> Column:
+    return shingle.bitwiseAND(F.lit(SLOTS - 1)).cast("int")
 
 
-def prefixes(lines: DataFrame, similarity: float, common: np.ndarray) -> DataFrame:
-    """The rarest shingles of each line, one of which any line of enough similarity has among its own."""
+def commonness(lines: DataFrame) -> Column:
+    """How common the shingles of each slot are in all lines, as a power of two in the top bits; its size never grows."""
+    counts = lines.select(F.explode(shingles(F.col("line"))).alias("shingle")).groupBy(slot(F.col("shingle")).alias("slot")).count()
+    powers = ["0"] * SLOTS
+    for row in counts.collect():
+        powers[row["slot"]] = str((row["count"].bit_length() - 1) << 57)
+    return F.split(F.lit(" ".join(powers)), " ").cast("array<long>")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher()
-        for batch in batches:
-            for low, tokens, first, owner in ordered_tokens(batch.column("line"), hasher, common):
-                n = np.diff(first)
-                at = np.arange(len(tokens)) - first[owner]
-                chosen = np.flatnonzero(at <= (n - np.ceil(n * similarity - 1e-9))[owner])
-                line = owner[chosen]
-                columns = [batch.column("same").take(pa.array(line + low)), *map(pa.array, (n[line].astype(np.int32), at[chosen].astype(np.int32), tokens[chosen]))]
-                yield pa.RecordBatch.from_arrays(columns, names=["same", "n", "at", "token"])
 
-    return lines.select("same", "line").mapInArrow(cut, "same long, n int, at int, token long")
+def with_tokens(lines: DataFrame, common: Column) -> DataFrame:
+    """Lines with their distinct shingles, rarest first, in place of their text."""
+    ranked = F.transform(shingles(F.col("line")), lambda x: F.get(common, slot(x)).bitwiseOR(F.shiftrightunsigned(x, 7)))
+    return computed_once(lines.withColumn("tokens", F.sort_array(F.array_distinct(ranked))).drop("line"), "tokens")
 
 
-def token_sets(lines: DataFrame, common: np.ndarray) -> DataFrame:
-    """same, place and all shingles of each line."""
+def prefixes(lines: DataFrame, similarity: float, common: Column) -> DataFrame:
+    """The rarest shingles of each line, one of which any line of enough similarity has among its own."""
+    n = F.size("tokens")
+    length = (n - F.ceil(n * similarity - 1e-9) + 1).cast("int")
+    tokens = with_tokens(lines.select("same", "line"), common)
+    return tokens.select("same", n.alias("n"), F.posexplode(F.slice("tokens", 1, length)).alias("at", "token"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher()
-        for batch in batches:
-            for low, tokens, first, _ in ordered_tokens(batch.column("line"), hasher, common):
-                sets = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(tokens))
-                own = batch.slice(low, len(first) - 1)
-                yield pa.RecordBatch.from_arrays([own.column("same"), own.column("place"), sets], names=["same", "place", "tokens"])
 
-    placed = lines.select("same", F.struct(*PLACE).alias("place"), "line")
-    return placed.mapInArrow(cut, T.StructType([*placed.schema.fields[:2], T.StructField("tokens", T.ArrayType(T.LongType()))]))
+def token_sets(lines: DataFrame, common: Column) -> DataFrame:
+    """same, place and all shingles of each line."""
+    return with_tokens(lines.select("same", F.struct(*PLACE).alias("place"), "line"), common)
 
 
 def may_match(similarity: float) -> Column:
@@ -155,8 +130,8 @@ def remove_repeated_lines(documents: DataFrame, similarity: float = 0.8) -> Data
     all lose the same lines.
     """
     base = documents.drop("n_lines", "n_removed")
-    split = base.select("doc_id", mark().alias("mark"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = split.withColumn("line", F.lower(F.btrim("line", F.lit(SPACES)))).where("line <> ''").withColumn("same", F.xxhash64("line"))
+    lines = F.posexplode(F.split(tidy(F.col("text")), "\n")).alias("line_no", "line")
+    worded = base.select("doc_id", mark().alias("mark"), lines).where("line <> ''").withColumn("same", F.xxhash64("line"))
     in_order = Window.partitionBy("same").orderBy(*PLACE)
     repeats = F.struct(*PLACE) > F.first(F.struct(*PLACE)).over(in_order)
     line = F.when(F.row_number().over(in_order) == 1, F.col("line"))

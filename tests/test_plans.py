@@ -6,7 +6,7 @@ import io
 from pyspark.sql import functions as F
 
 from ruletag.operators import cohort as C
-from ruletag.plans import inputs
+from ruletag.plans import inputs, texts
 from ruletag.plans.classification import hits_in_scope
 from ruletag.sources.messages import scope_condition
 
@@ -63,3 +63,9 @@ def test_planning_stays_fast_with_a_join_on_top(spark, data_root):
     start = time.time()
     joined._jdf.queryExecution().optimizedPlan()
     assert time.time() - start < 20
+
+
+def test_bigram_lift_runs_the_rules_only_once(spark, data_root):
+    """They have run when the report is returned, so its own plan tests no pattern."""
+    lift = texts.label_ngram_lift(spark, f"{data_root}/sf0.001")
+    assert "RLIKE" not in lift._jdf.queryExecution().optimizedPlan().toString()

@@ -6,7 +6,7 @@ import io
 from pyspark.sql import functions as F
 
 from ruletag.operators import cohort as C
-from ruletag.plans import inputs, texts
+from ruletag.plans import inputs, quality, texts
 from ruletag.plans.classification import hits_in_scope
 from ruletag.sources.messages import scope_condition
 
@@ -69,3 +69,15 @@ def test_bigram_lift_runs_the_rules_only_once(spark, data_root):
     """They have run when the report is returned, so its own plan tests no pattern."""
     lift = texts.label_ngram_lift(spark, f"{data_root}/sf0.001")
     assert "RLIKE" not in lift._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_duplicate_deliveries_group_no_texts(spark, data_root):
+    plan = physical(quality.duplicate_deliveries(spark, f"{data_root}/sf0.001"))
+    grouped = [line for line in plan.splitlines() if "Aggregate(" in line or "Exchange" in line]
+    assert grouped and not any("msg#" in line for line in grouped)
+
+
+def test_row_digests_tell_columns_and_nulls_apart(spark):
+    rows = [("a", "bc"), ("ab", "c"), ("abc", None), ("abc", ""), (None, "abc"), ("abc", "-"), ("abc", None)]
+    digests = spark.createDataFrame(rows, "x string, y string").select(quality.row_digest(["x", "y"]).alias("d")).collect()
+    assert len({bytes(r.d) for r in digests}) == 6

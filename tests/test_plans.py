@@ -6,7 +6,7 @@ import io
 from pyspark.sql import functions as F
 
 from ruletag.operators import cohort as C
-from ruletag.plans import inputs, quality, texts
+from ruletag.plans import inputs, quality, reviews, texts
 from ruletag.plans.classification import hits_in_scope
 from ruletag.sources.messages import scope_condition
 
@@ -81,3 +81,13 @@ def test_row_digests_tell_columns_and_nulls_apart(spark):
     rows = [("a", "bc"), ("ab", "c"), ("abc", None), ("abc", ""), (None, "abc"), ("abc", "-"), ("abc", None)]
     digests = spark.createDataFrame(rows, "x string, y string").select(quality.row_digest(["x", "y"]).alias("d")).collect()
     assert len({bytes(r.d) for r in digests}) == 6
+
+
+def test_a_filter_on_predictions_scores_no_text_twice(spark):
+    examples = spark.createDataFrame([("ab", "x"), ("cd", "y"), ("ae", "x"), ("cf", "")], "text string, label_set string")
+    scored = reviews.predicted_sets(reviews.text_model_pipeline(16).fit(examples), examples)
+    found = scored.where(F.size("predicted") > 0).select("text", "predicted", "score")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    everything = scored.select("text", "predicted", "score")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("UDF(") == everything.count("UDF(") <= 11
+    assert {r.text for r in found.collect()} == {"ab", "cd", "ae"}

@@ -1,11 +1,13 @@
 """Removing lines that are the same as, or nearly the same as, an earlier line.
 
 An exact set-similarity join on the five-word shingles of lines.  Shingles are
-ordered by rarity, so that two lines of enough similarity share one within a
-short prefix; length and position rule out most partners before their sets are
-compared.  Rarity comes from counts over all lines, kept in a fixed number of
-slots: shingles that share a slot count as equally common, which any order that
-all lines share allows.
+put in one order for all lines, so that two lines of enough similarity share one
+within a short prefix.  The order is that of their hashes, which needs no
+counting.  Where a shingle is in the prefix of very many lines, these lines are
+compared by their rarest shingles instead, counted among such lines alone.
+
+Most partners are ruled out before their sets are compared: by their sizes, and
+by sketches, which differ in no more bits than the sets differ in shingles.
 
 Equal lines are settled first, so the join meets each text of a line once, and
 it asks only whether an earlier partner exists, so it never lists pairs.
@@ -21,10 +23,9 @@ from pyspark.sql.window import Window
 
 from ruletag.llm.expressions import bound
 from ruletag.llm.scratch import saved
-from ruletag.operators.labels import computed_once
 
-#: Slots that count how common shingles are.
-SLOTS = 1 << 16
+#: A shingle in the prefixes of more lines than this isn't used to find partners, if others can be.
+CROWD = 1000
 #: Signs of white space other than single spaces between words.
 UNEVEN = ("\t", "\x0b", "\f", "\r", "  ", " \n", "\n ")
 
@@ -50,49 +51,74 @@ def shingles(line: Column) -> Column:
         starts = F.slice(words, 1, F.greatest(F.size(words) - 4, F.lit(1)))
         return F.transform(starts, lambda word, i: F.xxhash64(word, *[F.get(words, i + step) for step in range(1, 5)]))
 
-    return bound(F.transform(F.split(line, " "), lambda word: F.xxhash64(word)), five)
+    return bound(F.split(line, " "), five)
+
+
+def sketch(tokens: Column) -> Column:
+    """Tells for each of 64 parts of all shingles whether their number in the set is odd."""
+    part = lambda token: F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(tokens, F.lit(0).cast("long"), lambda odd, token: odd.bitwiseXOR(part(token)))
+
+
+def with_tokens(lines: DataFrame) -> DataFrame:
+    """Lines with their distinct shingles in order, in place of their text.
+
+    To list the shingles, use the outer form of explode: for the other one, Spark
+    filters out empty lists first, and makes all shingles again for that.
+    """
+    return lines.withColumn("tokens", F.sort_array(F.array_distinct(shingles(F.col("line"))))).drop("line")
+
+
+def sketched(lines: DataFrame) -> DataFrame:
+    """same, number of shingles, sketch and shingles of each line."""
+    tokens = with_tokens(lines.select("same", "line"))
+    return tokens.select("same", F.size("tokens").alias("n"), sketch(F.col("tokens")).alias("sketch"), "tokens")
+
+
+def fine_sketch(tokens: Column) -> Column:
+    """Four sketches, each of a quarter of all shingles."""
+    quarter = lambda i: F.filter(tokens, lambda token: F.shiftright(token, 6).bitwiseAND(F.lit(3)) == i)
+    return F.array(*[sketch(quarter(i)) for i in range(4)])
 
 
-def slot(shingle: Column) -> Column:
-    return shingle.bitwiseAND(F.lit(SLOTS - 1)).cast("int")
+def prefix_length(similarity: float) -> Column:
+    """How many shingles of a line, first in any order, hold one of each line of enough similarity."""
+    return (F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1).cast("int")
 
 
-def commonness(lines: DataFrame) -> Column:
-    """How common the shingles of each slot are in all lines, as a power of two in the top bits; its size never grows."""
-    counts = lines.select(F.explode(shingles(F.col("line"))).alias("shingle")).groupBy(slot(F.col("shingle")).alias("slot")).count()
-    powers = ["0"] * SLOTS
-    for row in counts.collect():
-        powers[row["slot"]] = str((row["count"].bit_length() - 1) << 57)
-    return F.split(F.lit(" ".join(powers)), " ").cast("array<long>")
+def prefixes(lines: DataFrame, similarity: float) -> DataFrame:
+    """The first shingles of each line by their hashes."""
+    first = F.slice("tokens", F.lit(1), prefix_length(similarity)).alias("first")
+    return sketched(lines).select("same", "n", "sketch", first).select("same", "n", "sketch", F.explode_outer("first").alias("token"))
 
 
-def with_tokens(lines: DataFrame, common: Column) -> DataFrame:
-    """Lines with their distinct shingles, rarest first, in place of their text."""
-    ranked = F.transform(shingles(F.col("line")), lambda x: F.get(common, slot(x)).bitwiseOR(F.shiftrightunsigned(x, 7)))
-    return computed_once(lines.withColumn("tokens", F.sort_array(F.array_distinct(ranked))).drop("line"), "tokens")
+def rare_prefixes(lines: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of each line."""
+    tokens = sketched(lines).select("same", "n", "sketch", F.explode_outer("tokens").alias("token"))
+    counted = tokens.join(tokens.groupBy("token").agg(F.count("*").alias("lines")), "token")
+    at = F.row_number().over(Window.partitionBy("same").orderBy("lines", "token"))
+    return counted.withColumn("at", at).where(F.col("at") <= prefix_length(similarity)).select("same", "n", "sketch", "token")
 
 
-def prefixes(lines: DataFrame, similarity: float, common: Column) -> DataFrame:
-    """The rarest shingles of each line, one of which any line of enough similarity has among its own."""
-    n = F.size("tokens")
-    length = (n - F.ceil(n * similarity - 1e-9) + 1).cast("int")
-    tokens = with_tokens(lines.select("same", "line"), common)
-    return tokens.select("same", n.alias("n"), F.posexplode(F.slice("tokens", 1, length)).alias("at", "token"))
+def held(prefixes: DataFrame) -> DataFrame:
+    """Shingles that several lines have in their prefixes, with the number of these lines."""
+    token = Window.partitionBy("token")
+    counted = prefixes.select("*", F.count("*").over(token).alias("lines"), F.bit_xor("same").over(token).alias("holders"))
+    return counted.where("lines > 1")
 
 
-def token_sets(lines: DataFrame, common: Column) -> DataFrame:
-    """same, place and all shingles of each line."""
-    return with_tokens(lines.select("same", F.struct(*PLACE).alias("place"), "line"), common)
+def questions(held: DataFrame) -> DataFrame:
+    """Shingles that stand in the same lines ask the same question; one of them is enough."""
+    return held.groupBy("same", "n", "sketch", "holders").agg(F.min("token").alias("token")).drop("holders")
 
 
 def may_match(similarity: float) -> Column:
-    """Rows ``one`` and ``other`` share a token, and their sizes and its positions allow for enough others."""
-    one, other = (lambda c: F.col(f"one.{c}")), (lambda c: F.col(f"other.{c}"))
-    reach = F.least("one.at", "other.at") + F.least(one("n") - one("at"), other("n") - other("at"))
+    """Rows ``one`` and ``other`` share a token, and their sizes and sketches allow for enough others."""
+    apart = F.bit_count(F.col("one.sketch").bitwiseXOR(F.col("other.sketch")))
     return (
-        (one("token") == other("token"))
+        (F.col("one.token") == F.col("other.token"))
         & (F.least("one.n", "other.n") >= F.greatest("one.n", "other.n") * similarity - 1e-9)
-        & (reach >= needed(similarity))
+        & (apart <= F.col("one.n") + F.col("other.n") - 2 * needed(similarity))
     )
 
 
@@ -103,18 +129,19 @@ def needed(similarity: float) -> Column:
 
 def later_matches(lines: DataFrame, similarity: float) -> DataFrame:
     """Places of those lines that have an earlier line of at least ``similarity``; ``same`` names a line."""
-    common = commonness(lines)
-    # Shingles that stand in the same lines ask the same question; the rarest of them is enough.
-    holders = F.bit_xor("same").over(Window.partitionBy("token")).alias("holders")
-    held = prefixes(lines, similarity, common).select("*", holders).where("holders <> same")
-    first = held.groupBy("same", "n", "holders").agg(F.min(F.struct("token", "at")).alias("first"))
-    narrow = saved(first.select("same", "n", "first.*"))
+    found = saved(held(prefixes(lines, similarity)))
+    crowded = lines.join(found.where(F.col("lines") > CROWD).select("same").distinct(), "same", "left_semi")
+    asked = questions(found.where(F.col("lines") <= CROWD)).unionByName(questions(held(rare_prefixes(crowded, similarity))))
+    narrow = saved(asked)
     others = may_match(similarity) & (F.col("one.same") != F.col("other.same"))
     partnered = saved(narrow.alias("one").join(narrow.alias("other"), others, "left_semi"))
     whole = lines.join(partnered.select("same").distinct(), "same", "left_semi")
-    rows = saved(partnered.join(token_sets(whole, common), "same"))
+    sets = with_tokens(whole.select("same", F.struct(*PLACE).alias("place"), "line")).withColumn("fine", fine_sketch(F.col("tokens")))
+    rows = saved(partnered.join(sets, "same"))
+    apart = sum(F.bit_count(F.get("one.fine", F.lit(i)).bitwiseXOR(F.get("other.fine", F.lit(i)))) for i in range(4))
+    close = apart <= F.col("one.n") + F.col("other.n") - 2 * needed(similarity)
     shared = F.size(F.array_intersect("one.tokens", "other.tokens")) >= needed(similarity)
-    earlier = may_match(similarity) & (F.col("other.place") < F.col("one.place")) & shared
+    earlier = may_match(similarity) & (F.col("other.place") < F.col("one.place")) & close & shared
     return rows.alias("one").join(rows.alias("other"), earlier, "left_semi").select("place.*").distinct()
 
 

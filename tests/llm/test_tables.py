@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from ruletag.llm import lines
 from ruletag.llm.lines import remove_repeated_lines
 from ruletag.llm.mixing import ATTRIBUTES, mix, rake, tempered
 from ruletag.llm.warc import captured_pages, captures, read_records, write_archives
@@ -49,6 +50,16 @@ def test_line_dedup(spark):
     assert remove_repeated_lines(table.limit(0)).collect() == []
 
 
+def test_lines_with_common_passages(spark, monkeypatch):
+    """Lines that share a long passage with all others, and those near copies whose rare words are the same."""
+    monkeypatch.setattr(lines, "CROWD", 3)
+    passage = " ".join(f"p{i}" for i in range(40))
+    own = lambda i: " ".join(f"own{i}x{k}" for k in range(12))
+    texts = [f"{passage} {own(i)}" for i in range(30)] + [f"{passage} {own(i)} more" for i in range(0, 30, 3)]
+    got = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.n_removed} == set(range(30, 40))
+
+
 def test_lines_of_repeated_rows(spark):
     rows = [(1, "same line"), (1, "same line"), (None, "same line"), (2, "same line\nother")]
     got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()

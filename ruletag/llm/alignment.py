@@ -117,23 +117,40 @@ class Tokenizers:
 
 @dataclass
 class Pieces:
-    """Distinct pieces: tokens of both kinds, groups as text, and links, those of piece i from ``first[i]`` on."""
+    """Distinct pieces in arrays: tokens of both kinds, groups as text (null if the tokens don't spell the piece) and links.
+
+    ``links`` holds those of all pieces; the ``n_links[i]`` of piece i begin at ``first[i]``.
+    """
 
     n_a: np.ndarray
     n_b: np.ndarray
-    groups: list[str | None]
-    links: np.ndarray
+    groups: pa.Array
+    n_links: np.ndarray
     first: np.ndarray
+    links: np.ndarray
+
+
+def ranges(bounds: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Cut what lies between ``bounds`` into runs of up to ``most`` bytes, or of one stretch: its first and its end."""
+    low = 0
+    while low < len(bounds) - 1:
+        high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + most, "right")) - 1)
+        yield low, high
+        low = high
+
 
+def align(both: Tokenizers, data: bytes, bounds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray, np.ndarray]]:
+    """For the pieces of a text, cut at ``bounds``: tokens of each kind, groups, number of links, and the links of all.
 
-def align(both: Tokenizers, data: bytes, bounds: np.ndarray) -> list[tuple[int, int, str | None, np.ndarray]]:
-    """For each piece of a text, cut at ``bounds``: its number of tokens of each kind, its groups and links."""
+    The pieces come one by one if the tokens don't spell the text.
+    """
     text = data.decode()
     starts = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))
     found = [byte_ends(x, text, data, starts) for x in (both.a, both.b)]
     if None in found:
         if len(bounds) == 2:
-            return [(0, 0, None, np.empty(0, np.int64))]
+            none = np.zeros(1, np.int64)
+            return [(none, none, pa.nulls(1, pa.string()), none, none[:0])]
         return [x for low, high in zip(bounds, bounds[1:]) for x in align(both, data[low:high], np.array([0, high - low]))]
     (a_ids, a_ends), (b_ids, b_ends) = found
     cuts, a_at, b_at = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
@@ -146,20 +163,17 @@ def align(both: Tokenizers, data: bytes, bounds: np.ndarray) -> list[tuple[int,
     mark = np.where(np.append(group[1:] != group[:-1], True), 2, np.append(side[1:] != side[:-1], False))
     words = [both.marked[i] for i in (np.concatenate([a_ids, b_ids])[order] * 3 + mark).tolist()]
     n_a, n_b, n_links = (np.searchsorted(e, bounds, "right") for e in (a_ends, b_ends, cuts))
-    return [
-        (a1 - a0, b1 - b0, "".join(words[a0 + b0 : a1 + b1])[:-1], links[g0:g1])
-        for a0, a1, b0, b1, g0, g1 in np.stack([n_a[:-1], n_a[1:], n_b[:-1], n_b[1:], n_links[:-1], n_links[1:]], 1).tolist()
-    ]
+    edges = (n_a + n_b).tolist()
+    groups = pa.array(["".join(words[i:j])[:-1] for i, j in zip(edges, edges[1:])], pa.string())
+    return [(np.diff(n_a), np.diff(n_b), groups, np.diff(n_links), links)]
 
 
 def piece_hashes(hasher: Hasher, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """A hash of the bytes between each two neighbouring cuts."""
-    out, low = [np.empty(0, np.uint64)], 0
-    while low < len(cuts) - 1:
-        high = max(low + 1, int(np.searchsorted(cuts, cuts[low] + BLOCK_BYTES, "right")) - 1)
+    out = [np.empty(0, np.uint64)]
+    for low, high in ranges(cuts, BLOCK_BYTES):
         own = cuts[low : high + 1] - cuts[low]
         out.append(hasher.spans(hasher.sums(BYTE_VALUES[data[cuts[low] : cuts[high]]]), own[:-1], own[1:]))
-        low = high
     return np.concatenate(out)
 
 
@@ -175,31 +189,42 @@ def distinct_pieces(both: Tokenizers, data: np.ndarray, starts: np.ndarray, ends
         if len(own):
             text = b"".join([raw[starts[i] : ends[i]] for i in order[own]])
             found += align(both, text, np.concatenate(([0], np.cumsum(sizes[own]))))
+    n_a, n_b, groups, n_links, links = zip(*found)
+    n_links = np.concatenate(n_links)
     back = np.argsort(order)
-    n_a, n_b, groups, links = zip(*[found[i] for i in back])
-    first = np.concatenate(([0], np.cumsum([len(x) for x in links])))
-    return Pieces(np.array(n_a), np.array(n_b), list(groups), np.concatenate(links), first)
+    first = (np.cumsum(n_links) - n_links)[back]
+    return Pieces(np.concatenate(n_a)[back], np.concatenate(n_b)[back], pa.concat_arrays(groups).take(pa.array(back)), n_links[back], first, np.concatenate(links))
+
+
+def aligned_texts(known: Pieces, piece: np.ndarray, first: np.ndarray, filled: np.ndarray) -> list[pa.Array]:
+    """n_a, n_b, n_groups, groups and links of texts: text i, if ``filled``, is made of the pieces from ``first[i]`` on."""
+    total = lambda values: np.diff(np.concatenate(([0], np.cumsum(values)))[first])
+    groups = known.groups.take(pa.array(piece))
+    held = (total(groups.is_null().to_numpy(zero_copy_only=False)) == 0) & filled
+    n_links = known.n_links[piece] * np.repeat(held, np.diff(first))
+    ends = np.cumsum(n_links)
+    links = known.links[np.arange(ends[-1]) + np.repeat(known.first[piece] - (ends - n_links), n_links)]
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), groups), ";")
+    offsets = np.concatenate(([0], ends))[first]
+    counts = [total(known.n_a[piece]) * held, total(known.n_b[piece]) * held, np.diff(offsets)]
+    return [*map(pa.array, counts), pc.if_else(pa.array(held), joined, ""), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(links))]
+
 
+def aligned_block(both: Tokenizers, hasher: Hasher, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, list[pa.Array]]]:
+    """Align the texts of a block, each of which begins with a space: first text, end text, columns of :func:`aligned_texts`.
 
-def aligned_batch(both: Tokenizers, hasher: Hasher, data: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
-    """n_a, n_b, n_groups, groups and links of the texts of a block, each of which begins with a space."""
+    Groups and links take several times the room of a text, so they come for a few texts at a time.
+    """
     cut = np.zeros(len(data) + 1, bool)
     cut[1 : len(data) - 1] = (data[1:-1] == SPACE) & (data[:-2] != SPACE) & PRINTING[data[2:]]
     cut[bounds] = True
     cuts = np.flatnonzero(cut)
     _, at, piece = np.unique(piece_hashes(hasher, data, cuts), return_index=True, return_inverse=True)
     known = distinct_pieces(both, data, cuts[at], cuts[at + 1])
-    first = np.searchsorted(cuts, bounds)
-    total = lambda values: np.diff(np.concatenate(([0], np.cumsum(values)))[first])
-    lost = np.array([g is None for g in known.groups])
-    held = (total(lost[piece]) == 0) & (np.diff(bounds) > 1)
-    n_links = np.diff(known.first)[piece] * np.repeat(held, np.diff(first))
-    ends = np.cumsum(n_links)
-    links = known.links[np.arange(ends[-1]) + np.repeat(known.first[piece] - (ends - n_links), n_links)]
-    groups = [";".join([known.groups[i] for i in piece[low:high]]) if h else "" for low, high, h in zip(first, first[1:], held)]
-    offsets = np.concatenate(([0], ends))[first]
-    counts = [total(known.n_a[piece]) * held, total(known.n_b[piece]) * held, np.diff(offsets)]
-    return [*map(pa.array, counts), pa.array(groups, pa.string()), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(links))]
+    first, filled = np.searchsorted(cuts, bounds), np.diff(bounds) > 1
+    for low, high in ranges(bounds, BLOCK_BYTES):
+        own = first[low : high + 1]
+        yield low, high, aligned_texts(known, piece[own[0] : own[-1]], own - own[0], filled[low:high])
 
 
 def aligned_tokens(documents: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
@@ -224,11 +249,12 @@ def aligned_tokens(documents: DataFrame, byte_tokenizer: str, piece_model: str)
         both, hasher = Tokenizers(*shared.value), Hasher()
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            spaced = pc.binary_join_element_wise(" ", pc.fill_null(batch.column("text"), ""), "")
-            for low, high, data, bounds in text_blocks(spaced, SHARED_BYTES):
-                ids = batch.column("doc_id").slice(low, high - low)
-                columns = [ids, pa.array(np.full(high - low, block)), *aligned_batch(both, hasher, data, bounds)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *re.findall(r"(\w+) \w", ALIGNED)])
+            for start, end, data, bounds in text_blocks(batch.column("text"), SHARED_BYTES):
+                ids = batch.column("doc_id").slice(start, end - start)
+                data, bounds = np.insert(data, bounds[:-1], SPACE), bounds + np.arange(len(bounds))
+                for low, high, aligned in aligned_block(both, hasher, data, bounds):
+                    columns = [ids.slice(low, high - low), pa.array(np.full(high - low, block)), *aligned]
+                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *re.findall(r"(\w+) \w", ALIGNED)])
                 block += 1
 
     fields = [documents.schema["doc_id"], *T._parse_datatype_string(ALIGNED).fields]

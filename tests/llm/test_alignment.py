@@ -6,7 +6,10 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from itertools import accumulate
 
-from ruletag.llm.alignment import ByteTokens, PieceTokens, aligned_tokens, with_link_counts
+import numpy as np
+
+from ruletag.llm.alignment import ByteTokens, PieceTokens, Tokenizers, aligned_block, aligned_tokens, with_link_counts
+from ruletag.llm.tokens import BLOCK_BYTES, Hasher
 
 FILES = [os.path.join(os.environ.get("TOKENIZER_DIR", ""), name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 ODD = ["'s", "▁", "𓀀", " ", "　", "\x1c", "\x85", "中", "<|endoftext|>", "<s>", "\r\n", "  ", "👍", "ﬁ", "\x00", "ß ", " the", "Ａ"]
@@ -53,3 +56,14 @@ def test_alignment_of_few_rows(spark):
     assert with_link_counts(aligned_tokens(spark.createDataFrame([], "doc_id long, text string"), *FILES)).collect() == []
     rows = with_link_counts(aligned_tokens(spark.createDataFrame([(1, None), (1, "a b"), (1, "a b")], "doc_id long, text string"), *FILES)).collect()
     assert sorted((r.n_groups, r.count_sum) for r in rows) == [(0, 0), (2, 4), (2, 4)]
+
+
+def test_results_of_a_large_block_come_in_parts():
+    """Groups and links take several times the room of a text, so they come for about a megabyte at a time."""
+    both = Tokenizers(*(open(path, "rb").read() for path in FILES))
+    texts = [b" many words" * 10_000] * 30
+    bounds = np.cumsum([0, *map(len, texts)])
+    parts = list(aligned_block(both, Hasher(), np.frombuffer(b"".join(texts), np.uint8), bounds))
+    assert [i for low, high, _ in parts for i in range(low, high)] == list(range(len(texts)))
+    assert max(bounds[high] - bounds[low] for low, high, _ in parts) <= BLOCK_BYTES
+    assert all(len(column) == high - low for low, high, columns in parts for column in columns)

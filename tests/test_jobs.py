@@ -62,3 +62,12 @@ def test_label_codes(spark, folder):
     assert found
     for r in found:
         assert r.codes == [codes.get(x) for x in r.labels] and r.unmapped == r.codes.count(None)
+
+
+def test_small_partitions_are_shared_out(spark, tmp_path):
+    """Many partitions of few rows are written by several tasks, not one after the other."""
+    want = [(f"{i * 7919:x}", "t1", "0", f"label {i}", f"2024-01-{i % 28 + 1:02d}", f"b{i % 3}") for i in range(3000)]
+    tables.create_result_table(spark, "shared_out", str(tmp_path / "shared_out"))
+    tables.append_partitions(spark.createDataFrame(want, ", ".join(f"{c} string" for c in RESULT_COLUMNS)), "shared_out")
+    assert len({file.name.split("-")[1] for file in tmp_path.rglob("part-*")}) > 1
+    assert_same_rows(rows(spark.table("shared_out").select(*RESULT_COLUMNS)), want)

@@ -67,3 +67,11 @@ def test_results_of_a_large_block_come_in_parts():
     assert [i for low, high, _ in parts for i in range(low, high)] == list(range(len(texts)))
     assert max(bounds[high] - bounds[low] for low, high, _ in parts) <= BLOCK_BYTES
     assert all(len(column) == high - low for low, high, columns in parts for column in columns)
+
+
+def test_blocks_hold_about_a_megabyte(spark):
+    """Links of a block are rated together, so a block's size bounds the memory of that step."""
+    texts = spark.range(0, 30, 1, 1).selectExpr("id AS doc_id", "repeat('many words ', 10000) AS text")
+    blocks = aligned_tokens(texts, *FILES).groupBy("block").count().collect()
+    assert sum(r["count"] for r in blocks) == 30
+    assert max(r["count"] for r in blocks) * 110_001 <= BLOCK_BYTES
